@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milestone_billing.functions import decode as D
-from milestone_billing.schemas import (DATE_TEXT, DECODED_COLUMNS, MONEY_COLUMNS, RAW_SCHEMAS,
-                                       RELATIONS, REQUIRED, TIMESTAMP_TEXT)
+from milestone_billing.schemas import (DATE_TEXT, DECODED_COLUMNS, EMPTY_AS_NULL, MONEY_COLUMNS,
+                                       RAW_SCHEMAS, RELATIONS, REQUIRED, TIMESTAMP_TEXT)
 
 FAILED = "failed_field"
 
@@ -55,6 +55,8 @@ def decode_rows(raw: DataFrame, table: str) -> DataFrame:
         out[c] = F.col(f"__d_{c}")
     for c in MONEY_COLUMNS.get(table, []):
         out[c] = D.money(c)
+    for c in EMPTY_AS_NULL.get(table, []):
+        out[c] = F.when(F.col(c) != "", F.col(c))
     cols = [out[name].alias(name) for name in DECODED_COLUMNS[table]]
     return parsed.select(*cols, failed.cast("string").alias(FAILED))
 

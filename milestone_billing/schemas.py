@@ -94,7 +94,10 @@ REQUIRED: dict[str, list[str]] = {
     "order_lines": ["id", "write_date"],
     "moves": ["id", "write_date", "move_type"],
     "move_lines": ["id", "write_date"],
+    "webhook_routes": ["route_seq", "project"],
 }
+# Text columns in which an empty cell means "left blank".
+EMPTY_AS_NULL: dict[str, list[str]] = {"webhook_routes": ["webhook"]}
 
 # Decoded column order of each table, as written by the ingest jobs.
 DECODED_COLUMNS: dict[str, list[str]] = {
@@ -107,6 +110,7 @@ DECODED_COLUMNS: dict[str, list[str]] = {
               "partner_name", "currency_rate", "write_date"],
     "move_lines": ["id", "sale_line_ids", "move_db_id", "move_name", "date",
                    "currency_db_id", "currency_name", "amount_currency", "write_date"],
+    "webhook_routes": ["route_seq", "project", "webhook"],
 }
 
 BACKLOG_KEYS = ["name", "project_name", "date_from", "date_to",
