@@ -73,3 +73,24 @@ def credited_ledger(tasks: DataFrame, sale_lines: DataFrame, move_lines: DataFra
         priced = attach_sale_lines(milestones, sales)
     totals = credited_totals(scan_invoice_lines(move_lines))
     return attach_invoice_lines(priced, totals.withColumnRenamed("lines", "credited_lines"))
+
+
+def milestone_credits(tasks: DataFrame, move_lines: DataFrame, keys: list,
+                      milestone_filter=None) -> DataFrame:
+    """Invoice amounts and line counts credited to each milestone, per ``keys``.
+
+    ``keys`` are columns of ``scan_invoice_lines`` (such as the invoice date
+    or currency).  Lines are summed per credited sale line and key before
+    they meet the milestones, so the result equals grouping the ledger by
+    milestone and keys, without materialising the milestone x line fan-out.
+    Only milestones with at least one credited line appear.
+    """
+    milestones = scan_milestones(tasks)
+    if milestone_filter is not None:
+        milestones = milestone_filter(milestones)
+    lines = scan_invoice_lines(move_lines).where(F.col("first_sale_line_id").isNotNull())
+    totals = lines.groupBy("first_sale_line_id", *keys).agg(
+        F.sum("invoice_amount").alias("invoice_amount"), F.count(F.lit(1)).alias("lines"))
+    keyed = milestones.where(F.col("sale_line_db_id").isNotNull())
+    return keyed.join(totals, keyed["sale_line_db_id"] == totals["first_sale_line_id"], "inner") \
+        .drop("first_sale_line_id")
