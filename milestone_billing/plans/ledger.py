@@ -76,7 +76,7 @@ def credited_ledger(tasks: DataFrame, sale_lines: DataFrame, move_lines: DataFra
 
 
 def milestone_credits(tasks: DataFrame, move_lines: DataFrame, keys: list,
-                      milestone_filter=None) -> DataFrame:
+                      milestone_filter=None, line_filter=None) -> DataFrame:
     """Invoice amounts and line counts credited to each milestone, per ``keys``.
 
     ``keys`` are columns of ``scan_invoice_lines`` (such as the invoice date
@@ -89,6 +89,8 @@ def milestone_credits(tasks: DataFrame, move_lines: DataFrame, keys: list,
     if milestone_filter is not None:
         milestones = milestone_filter(milestones)
     lines = scan_invoice_lines(move_lines).where(F.col("first_sale_line_id").isNotNull())
+    if line_filter is not None:
+        lines = line_filter(lines)
     totals = lines.groupBy("first_sale_line_id", *keys).agg(
         F.sum("invoice_amount").alias("invoice_amount"), F.count(F.lit(1)).alias("lines"))
     keyed = milestones.where(F.col("sale_line_db_id").isNotNull())
