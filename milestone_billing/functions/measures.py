@@ -13,8 +13,10 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_date(value: str | dt.date) -> Column:
-    """A literal date parameter."""
+def as_date(value: str | dt.date | Column) -> Column:
+    """A date parameter: a literal date or date text, or a date column."""
+    if isinstance(value, Column):
+        return value.cast(T.DateType())
     return F.lit(str(value)).cast(T.DateType())
 
 
@@ -43,7 +45,7 @@ def percentage_to_invoice(price: str | Column, invoiced: str | Column) -> Column
     )
 
 
-def days_to_invoice(date_to: str | Column, as_of: str | dt.date) -> Column:
+def days_to_invoice(date_to: str | Column, as_of: str | dt.date | Column) -> Column:
     """Signed whole days from the analysis date to the due date."""
     return F.datediff(_col(date_to), as_date(as_of))
 
