@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from milestone_billing.operators.graph import connected_components, star_edges
 from milestone_billing.operators.scans import scan_milestones
 from milestone_billing.plans.inputs import Exports
+from milestone_billing.session import work_dir
 
 
 def linked_sale_line_groups(spark: SparkSession, export_dir: str) -> DataFrame:
     """Groups of sale lines tied together by invoice lines naming several of them."""
+    work_dir(spark)
     lines = Exports(spark, export_dir).current("move_lines").select(
         F.array_distinct(F.filter("sale_line_ids", lambda x: x.isNotNull())).alias("ids"))
     nodes = lines.select(F.explode("ids").alias("node"))
@@ -32,6 +34,7 @@ def linked_project_groups(spark: SparkSession, export_dir: str) -> DataFrame:
     the project sale lines it names.  Sale lines outside every project are
     left out, so they cannot chain unrelated projects together.
     """
+    work_dir(spark)
     exports = Exports(spark, export_dir)
     owned = (scan_milestones(exports.current("project_tasks"))
              .where(F.col("project_db_id").isNotNull() & F.col("sale_line_db_id").isNotNull())

@@ -41,3 +41,8 @@ class Exports:
 
     def routes(self) -> DataFrame:
         return read_routes(self.spark, export_path(self.export_dir, "webhook_routes"))
+
+    def has_routes(self) -> bool:
+        """Whether the export folder holds a routing sheet."""
+        from milestone_billing.sinks.partitions import path_exists
+        return path_exists(self.spark, export_path(self.export_dir, "webhook_routes"))

@@ -30,16 +30,21 @@ def build_session(master: str = "local[*]", app_name: str = "milestone-billing",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables.
-
-    Jobs that cut lineage or keep state write below this folder, so it must be
-    visible to every executor (HDFS, object store, NFS).  It is the cluster's
-    ``spark.checkpoint.dir`` setting, or the folder given to
-    ``SparkContext.setCheckpointDir`` when the setting is absent.
+    """The shared folder for checkpoints and the tables the jobs write.
+
+    Jobs that cut lineage or keep state write below this folder, so it must
+    be visible to every executor (HDFS, object store, NFS).  It is the
+    cluster's ``spark.checkpoint.dir`` setting, or the folder given to
+    ``SparkContext.setCheckpointDir``.  When neither is set, a folder below
+    the session's warehouse (``spark.sql.warehouse.dir``, where Spark keeps
+    managed tables) is used and registered as the checkpoint folder.
     """
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/milestone_billing_work"
+        sc.setCheckpointDir(f"{path}/checkpoints")
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
