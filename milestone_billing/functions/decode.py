@@ -18,7 +18,9 @@ MISSING = "false"
 MISSING_DATE_SENTINEL = "1900-01-01"
 
 # A relation is a JSON array holding an integer id and a JSON string label.
-RELATION_PATTERN = r'(?s)^\[\s*-?[0-9]+\s*,\s*".*"\s*\]$'
+# Group 1 is the id, group 2 the label's JSON string body (escapes kept);
+# possessive quantifiers keep matching linear on labels thousands of chars long.
+RELATION_PATTERN = r'^\[\s*(-?[0-9]{1,19})\s*,\s*"((?:[^"\\]++|\\.)*+)"\s*\]$'
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -45,14 +47,15 @@ def relation_parts(c: str | Column) -> Column:
     """``[id, "label"]`` text as ``struct<id: bigint, name: string>``.
 
     ``false``, NULL and any text that is not such an array give NULL.  The
-    label is JSON-decoded, so escaped quotes and ``\\uXXXX`` come out as text.
+    label is JSON-decoded; only labels holding an escape sequence go through
+    the JSON parser, the rest are taken from the match directly.
     """
     c = _col(c)
-    parsed = F.from_json(c, "array<string>")
-    ok = c.rlike(RELATION_PATTERN) & (F.size(parsed) == 2)
-    rel_id = parsed.getItem(0).try_cast(T.LongType())
-    return F.when(ok & rel_id.isNotNull(),
-                  F.struct(rel_id.alias("id"), parsed.getItem(1).alias("name")))
+    rel_id = F.regexp_extract(c, RELATION_PATTERN, 1).try_cast(T.LongType())
+    body = F.regexp_extract(c, RELATION_PATTERN, 2)
+    label = F.when(body.contains("\\"), F.get_json_object(c, "$[1]")).otherwise(body)
+    return F.when(c.rlike(RELATION_PATTERN) & rel_id.isNotNull(),
+                  F.struct(rel_id.alias("id"), label.alias("name")))
 
 
 def relation_is_valid(c: str | Column) -> Column:

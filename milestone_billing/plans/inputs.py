@@ -36,8 +36,14 @@ class Exports:
                 .where(F.col("id").isNotNull() & F.col("write_date").isNotNull()))
 
     def current(self, table: str) -> DataFrame:
-        """The latest version of each record."""
-        return latest_versions(self.decoded(table))
+        """The latest version of each record, decoded leniently.
+
+        The version cut runs on the raw rows and only the surviving rows are
+        decoded: the choice depends on ``id`` and ``write_date`` alone, which
+        decoding does not change, and superseded versions are never parsed.
+        """
+        raw = self.raw(table).where(F.col("id").isNotNull() & F.col("write_date").isNotNull())
+        return decode_rows(latest_versions(raw), table).drop(FAILED)
 
     def routes(self) -> DataFrame:
         return read_routes(self.spark, export_path(self.export_dir, "webhook_routes"))
