@@ -52,3 +52,39 @@ class Exports:
         """Whether the export folder holds a routing sheet."""
         from milestone_billing.sinks.partitions import path_exists
         return path_exists(self.spark, export_path(self.export_dir, "webhook_routes"))
+
+
+class PersistedTables:
+    """Current tables of another source, each computed once and kept for reuse.
+
+    Used by multi-output runs so that the ledger, report and outbox of one
+    analysis date share a single version cut per table.  Blocks lost with an
+    executor are recomputed from the source; ``release`` frees them.
+    """
+
+    def __init__(self, source):
+        self.source = source
+        self.spark = source.spark
+        self.export_dir = getattr(source, "export_dir", None)
+        self._current: dict[str, DataFrame] = {}
+
+    def current(self, table: str) -> DataFrame:
+        if table not in self._current:
+            from pyspark import StorageLevel
+            self._current[table] = self.source.current(table).persist(
+                StorageLevel.MEMORY_AND_DISK)
+        return self._current[table]
+
+    def decoded(self, table: str) -> DataFrame:
+        return self.source.decoded(table)
+
+    def routes(self) -> DataFrame:
+        return self.source.routes()
+
+    def has_routes(self) -> bool:
+        return self.source.has_routes()
+
+    def release(self) -> None:
+        for df in self._current.values():
+            df.unpersist()
+        self._current.clear()

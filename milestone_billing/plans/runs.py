@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from milestone_billing.functions.text import DEFAULT_WORDING, Wording, message_id
 from milestone_billing.plans.backlog import (BACKLOG_COLUMNS, backlog_from_exports,
                                              with_message)
-from milestone_billing.plans.inputs import Exports
+from milestone_billing.plans.inputs import Exports, PersistedTables
 from milestone_billing.plans.ledger import ledger_from_exports
 from milestone_billing.plans.reminders import project_reminders
 from milestone_billing.sinks.partitions import (partition_complete, partition_rows,
@@ -96,15 +96,19 @@ def daily_run(exports: Exports, root: str, cutoff: str, as_of: str, roles: dict
     only the missing or incomplete ones are redone, whole.
     """
     spark = exports.spark
+    exports = PersistedTables(exports)
     writers = {
         "ledger": lambda: write_ledger(exports, root, as_of),
         "report": lambda: write_report(exports, root, cutoff, as_of),
         "outbox": lambda: write_outbox(exports, root, cutoff, as_of, roles, wording),
     }
-    for name in OUTPUTS:
-        if resume and partition_complete(spark, f"{root}/{name}", as_of):
-            continue
-        writers[name]()
+    try:
+        for name in OUTPUTS:
+            if resume and partition_complete(spark, f"{root}/{name}", as_of):
+                continue
+            writers[name]()
+    finally:
+        exports.release()
     counts = {name: partition_rows(spark, f"{root}/{name}", as_of) for name in OUTPUTS}
     record_run(spark, root, as_of, {"cutoff": str(cutoff), "as_of": str(as_of),
                                     "export_dir": getattr(exports, "export_dir", None),
