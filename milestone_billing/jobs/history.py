@@ -97,3 +97,19 @@ BACKFILL_BACKLOG_HISTORY_SQL = with_ctes(CURRENT_CTES, LEDGER_CTE,
   CAST(date_diff('day', CAST(d AS DATE), date_to) AS INTEGER) AS days_to_invoice,
   CAST(d AS DATE) AS as_of
 FROM backlog, unnest(generate_series(DATE '2025-06-01', DATE '2025-06-30', INTERVAL 1 DAY)) t(d)"""
+
+
+def _as_known_query(known_at: str, as_of: str) -> str:
+    return "(WITH " + _as_known_sql(known_at, as_of) + "\nSELECT * FROM backlog)"
+
+
+BACKLOG_CHANGES_SQL = f"""SELECT name, project_name, date_from, date_to, sale_currency_name,
+  invoice_currency_name,
+  CASE WHEN o.amount_to_invoice IS NULL THEN 'added'
+       WHEN n.amount_to_invoice IS NULL THEN 'cleared' ELSE 'changed' END AS change,
+  o.amount_to_invoice AS old_left, n.amount_to_invoice AS new_left
+FROM {_as_known_query(DEFAULT_KNOWN_AT, "2025-01-01")} o
+FULL OUTER JOIN {_as_known_query("2025-07-01 00:00:00", DEFAULT_AS_OF)} n
+  USING (name, project_name, date_from, date_to, sale_currency_name, invoice_currency_name)
+WHERE o.amount_to_invoice IS NULL OR n.amount_to_invoice IS NULL
+   OR o.amount_to_invoice <> n.amount_to_invoice"""
