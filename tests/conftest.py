@@ -8,7 +8,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"].rstrip("/")
 
@@ -17,8 +16,9 @@ def data_root() -> str:
 def spark():
     from milestone_billing.session import build_session
     session = build_session("local[4]", shuffle_partitions=4)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-checkpoints-",
-                                                           dir="/tmp"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-checkpoints-",
+                                                               dir="/tmp"))
     yield session
     session.stop()
 
