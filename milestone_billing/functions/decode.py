@@ -51,17 +51,24 @@ def relation_parts(c: str | Column) -> Column:
     the JSON parser, the rest are taken from the match directly.
     """
     c = _col(c)
-    rel_id = F.regexp_extract(c, RELATION_PATTERN, 1).try_cast(T.LongType())
+    # Group 1 is never empty in a match and the extract gives "" otherwise,
+    # so a non-NULL id both proves the match and fits a bigint: one regex
+    # evaluation decides validity, a second (on matches only) takes the label.
+    rel_id = relation_id(c)
     body = F.regexp_extract(c, RELATION_PATTERN, 2)
     label = F.when(body.contains("\\"), F.get_json_object(c, "$[1]")).otherwise(body)
-    return F.when(c.rlike(RELATION_PATTERN) & rel_id.isNotNull(),
-                  F.struct(rel_id.alias("id"), label.alias("name")))
+    return F.when(rel_id.isNotNull(), F.struct(rel_id.alias("id"), label.alias("name")))
+
+
+def relation_id(c: str | Column) -> Column:
+    """The id of ``[id, "label"]`` text; NULL for ``false``, NULL or malformed text."""
+    return F.regexp_extract(_col(c), RELATION_PATTERN, 1).try_cast(T.LongType())
 
 
 def relation_is_valid(c: str | Column) -> Column:
     """True when the raw relation is ``false`` or a well-formed ``[id, "label"]``."""
     c = _col(c)
-    return c.isNotNull() & ((c == F.lit(MISSING)) | relation_parts(c).isNotNull())
+    return c.isNotNull() & ((c == F.lit(MISSING)) | relation_id(c).isNotNull())
 
 
 def parse_timestamp(c: str | Column) -> Column:
