@@ -137,3 +137,18 @@ def test_known_at_after_everything_equals_backlog(spark, odd_dir):
                                                       known_at="2100-01-01 00:00:00").collect()))
     b = sorted(map(tuple, core.billing_backlog(spark, odd_dir).collect()))
     assert a == b
+
+
+def test_ageing_buckets_partition_the_backlog(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from milestone_billing.jobs import core, reports
+    ageing = reports.project_ageing_buckets(spark, odd_dir)
+    parts = ["not_due"] + [name for name, _, _ in reports.AGEING_BUCKETS]
+    total = sum((F.col(c) for c in parts[1:]), F.col(parts[0]))
+    assert ageing.where(F.col("left").isNotNull() & (total != F.col("left"))).count() == 0
+    backlog = core.billing_backlog(spark, odd_dir)
+    assert ageing.agg(F.sum("rows")).first()[0] == backlog.count()
+    oldest = backlog.where(F.col("days_to_invoice") < -180).agg(
+        F.coalesce(F.sum("amount_to_invoice"), F.lit(0))).first()[0]
+    assert ageing.agg(F.sum("overdue_over_180")).first()[0] == oldest
