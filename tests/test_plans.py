@@ -1,16 +1,32 @@
 """Plan shape: no Python evaluation or cartesian products; early version cut; pruned scans."""
 
+import inspect
+
 import pytest
 
-from milestone_billing.jobs import core, reports, tables
+from milestone_billing.jobs import audits, core, reports, tables
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [core.milestone_ledger, core.billing_backlog,
-                                   core.project_reminders, reports.top_backlog_projects])
+def _batch_queries():
+    """Every query of (spark, export_dir) in the batch modules, other parameters defaulted."""
+    for module in (core, tables, reports, audits):
+        for name, fn in sorted(vars(module).items()):
+            if not inspect.isfunction(fn) or fn.__module__ != module.__name__ \
+                    or name.startswith("_"):
+                continue
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] != ["spark", "export_dir"]:
+                continue
+            if any(p.default is inspect.Parameter.empty for p in params[2:]):
+                continue
+            yield pytest.param(fn, id=name)
+
+
+@pytest.mark.parametrize("query", list(_batch_queries()))
 def test_no_python_or_cartesian(spark, small_dir, query):
     plan = _plan(query(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
