@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +37,14 @@ def linked_project_groups(spark: SparkSession, export_dir: str) -> DataFrame:
     """
     work_dir(spark)
     exports = Exports(spark, export_dir)
-    owned = (scan_milestones(exports.current("project_tasks"))
-             .where(F.col("project_db_id").isNotNull() & F.col("sale_line_db_id").isNotNull())
+    # One version cut of the tasks feeds both the ownership edges and the project nodes.
+    tasks = (scan_milestones(exports.current("project_tasks"))
+             .where(F.col("project_db_id").isNotNull())
+             .select("project_db_id", "sale_line_db_id")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    owned = (tasks.where(F.col("sale_line_db_id").isNotNull())
              .select("project_db_id", "sale_line_db_id").distinct())
-    projects = (scan_milestones(exports.current("project_tasks"))
-                .where(F.col("project_db_id").isNotNull()).select("project_db_id").distinct())
+    projects = tasks.select("project_db_id").distinct()
     # Node ids: 2 * project id for projects, 2 * sale line id + 1 for sale lines.
     project_node = F.col("project_db_id") * 2
     sale_node = F.col("sale_line_db_id") * 2 + 1
@@ -54,8 +58,11 @@ def linked_project_groups(spark: SparkSession, export_dir: str) -> DataFrame:
     line_edges = (pairs.join(anchors, "line_id")
                   .where(F.col("anchor") != F.col("sale_line_db_id"))
                   .select((F.col("anchor") * 2 + 1).alias("src"), sale_node.alias("dst")))
-    components = connected_components(owner_edges.unionByName(line_edges),
-                                      projects.select(project_node.alias("node")))
+    try:
+        components = connected_components(owner_edges.unionByName(line_edges),
+                                          projects.select(project_node.alias("node")))
+    finally:
+        tasks.unpersist()
     project_components = (components.where(F.col("node") % 2 == 0)
                           .select((F.col("node") / 2).cast("bigint").alias("project_db_id"),
                                   "component"))
