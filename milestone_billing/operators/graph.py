@@ -36,23 +36,26 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     previous = []
     for i in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "component"))
-        spread = (labels.unionByName(offers).groupBy("node")
-                  .agg(F.min("component").alias("component")))
+                  .select(F.col("dst").alias("node"), "component",
+                          F.lit(None).cast(labels.schema["component"].dataType).alias("__old")))
+        # Every node has a label, so the old label rides along in the same
+        # aggregation and the change test needs no extra join.
+        spread = (labels.withColumn("__old", F.col("component")).unionByName(offers)
+                  .groupBy("node")
+                  .agg(F.min("component").alias("component"), F.max("__old").alias("__old")))
         parent = spread.select(F.col("node").alias("__p"), F.col("component").alias("__pc"))
         jumped = (spread.join(parent, spread["component"] == parent["__p"], "left")
                   .select("node", F.least("component", F.coalesce("__pc", "component"))
-                          .alias("component")))
+                          .alias("component"), "__old"))
         if (i + 1) % checkpoint_every == 0:
             updated = jumped.checkpoint()
         else:
             updated = jumped.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = (updated.join(labels.withColumnRenamed("component", "__old"), "node")
-                   .where(F.col("component") != F.col("__old")).limit(1).count())
+        changed = updated.where(F.col("component") != F.col("__old")).limit(1).count()
         for old in previous:
             old.unpersist()
         previous = [updated]
-        labels = updated
+        labels = updated.select("node", "component")
         if changed == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
