@@ -87,10 +87,14 @@ def text_parts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and where each row's words begin (one more at the end)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _IS_SPACE
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and where each row's words begin (one more at the end).
+
+    ``breaks`` tells for each of the 256 bytes whether it separates words.
+    """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
