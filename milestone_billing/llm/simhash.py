@@ -172,3 +172,25 @@ def document_near_duplicates(spark: SparkSession, export_dir: str) -> DataFrame:
     groups = near_duplicate_groups(table(spark, export_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
                          .alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of each group of near-duplicates, the one with the least id, with all its columns.
+
+    Rows with a NULL id stay only where no other row of their group has an id.
+    Of rows equal in id and text, one stays.
+    """
+    own_id, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    # The hash tells rows apart that have the same id or none.
+    place = F.struct(own_id.isNull().alias("last"), own_id.alias("id"),
+                     F.xxhash64(F.coalesce(text, F.lit(""))).alias("hash"))
+    groups = near_duplicate_groups(docs.select(place.alias("place"), text.alias("text")), "place",
+                                   "text", words, distance)
+    keepers = groups.groupBy("component_id").agg(F.lit(1).alias("one")).select(
+        F.col("component_id.id").alias("keeper"), F.col("component_id.hash").alias("keeper hash"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                       place["id"].alias("id"), place["hash"].alias("hash"))
+    return (rows.join(keepers, (F.col("hash") == F.col("keeper hash"))
+                      & F.col("id").eqNullSafe(F.col("keeper")), "left_semi")
+            .dropDuplicates(["id", "hash"]).select("row.*"))
