@@ -19,13 +19,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milestone_billing.llm.arrays import (byte_values, run_starts, span_hashes, text_parts,
-                                          word_spans)
+from milestone_billing.llm.arrays import (byte_values, span_hashes, text_parts, word_spans)
 from milestone_billing.llm.store import table
 
 #: Words for groups of people, by kind; within a kind any can stand for any other.
@@ -94,36 +92,46 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(out, -500, 500)))
 
 
-def text_words(texts: DataFrame) -> DataFrame:
-    """``(label, words)`` for rows of ``(label, text)``: the hashes of each text's distinct words."""
+def text_words(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
+    """``(label, words)`` for rows of ``(label, text)``: the distinct hashes of each text.
+
+    With ``known``, in ascending order, only hashes among these are returned.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [np.zeros(0, dtype=np.int64)] * batch.num_rows
             for first, hashes, rows in word_hashes(batch.column(1)):
                 for i, (a, b) in enumerate(zip(rows, rows[1:])):
-                    words[first + i] = np.unique(hashes[a:b])
+                    own = np.unique(hashes[a:b])
+                    words[first + i] = own if known is None else np.intersect1d(own, known, True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(words, pa.list_(pa.int64()))], ["label", "words"])
 
     return texts.select("label", "text").mapInArrow(run, "label int, words array<bigint>")
 
 
-def _informative(labels: np.ndarray, text: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The words whose share of toxic texts differs from chance, in ascending order."""
-    order = np.argsort(words, kind="stable")
-    found = words[order]
-    starts = run_starts(found)
-    if not len(starts):
-        return found
-    seen = np.diff(np.append(starts, len(found)))
-    toxic = np.add.reduceat(labels[text[order]], starts)
-    rate = labels.mean()
-    signal = np.abs(toxic - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1e-9)
-    return found[starts[(seen >= LEAST_TEXTS) & (signal >= LEAST_SIGNAL)]]
+def informative_words(texts: DataFrame, rate: float) -> np.ndarray:
+    """The hashes whose share of toxic texts differs from the overall ``rate`` beyond chance.
 
-
-def fit(labels: np.ndarray, texts: list[np.ndarray], swap_penalty: float = SWAP_PENALTY) -> Model:
-    """Fit the classifier on 0/1 ``labels`` and the word hashes of each text.
+    Mentions of groups are added where the texts hold any of their kind, so
+    that each can be compared with the others.
+    """
+    kinds = [_hashes_of(terms) for terms in IDENTITY_TERMS.values()]
+    mentions = [int(h) for kind in kinds for h in kind]
+    chance = F.sqrt(F.col("seen") * rate * (1 - rate))
+    # No more words than the sample's texts can prove to tell anything.
+    rows = (text_words(texts).select("label", F.explode("words").alias("word"))
+            .groupBy("word").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"))
+            .where((F.abs(F.col("toxic") - F.col("seen") * rate) >= LEAST_SIGNAL * chance)
+                   & (F.col("seen") >= LEAST_TEXTS) | F.col("word").isin(mentions))
+            .select("word").collect())
+    found = np.array([r["word"] for r in rows], dtype=np.int64)
+    return np.unique(np.concatenate([found, *(k for k in kinds if np.isin(k, found).any())]))
+
+
+def fit(labels: np.ndarray, texts: list[np.ndarray], known: np.ndarray,
+        swap_penalty: float = SWAP_PENALTY) -> Model:
+    """Fit the classifier on 0/1 ``labels`` and each text's hashes, all of them in ``known``.
 
     With no labelled text, or with labels all alike, the score is the
     smoothed share of toxic ones for every text.
@@ -131,19 +139,11 @@ def fit(labels: np.ndarray, texts: list[np.ndarray], swap_penalty: float = SWAP_
     labels = np.asarray(labels, dtype=float)
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     none = Model(np.zeros(0, np.int64), np.zeros(0), float(np.log(rate / (1 - rate))))
-    if not len(labels) or labels.min() == labels.max():
+    if not len(known) or not len(labels) or labels.min() == labels.max():
         return none
     text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    words = np.concatenate(texts)
-    kinds = [_hashes_of(terms) for terms in IDENTITY_TERMS.values()]
-    # A mention takes part only where the sample holds it, and then with all others of its kind.
-    held = [k for k in kinds if np.isin(k, words).any()]
-    known = np.unique(np.concatenate([_informative(labels, text, words), *held]))
-    if not len(known):
-        return none
-    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    used = known[at] == words
-    at, text = at[used], text[used]
+    at = np.searchsorted(known, np.concatenate(texts))
+    held = [k for k in map(_hashes_of, IDENTITY_TERMS.values()) if np.isin(k, known).all()]
     # One row for each mention and each other group of its kind: what the swap takes and adds.
     takes, adds = [], []
     for kind in held:
@@ -182,14 +182,17 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     Ids that occur repeatedly in ``labels`` count as toxic if one row says so;
     rows with a NULL id or label are passed over.
     """
-    known = (labels.select(F.col(f"`{id_col}`").alias("id"),
-                           F.col(f"`{label_col}`").cast("int").alias("label"))
-             .dropna().groupBy("id").agg(F.max("label").alias("label"))
-             .orderBy(F.xxhash64("id"), "id").limit(most))
-    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    # Bounded by the limit above.
-    rows: pd.DataFrame = text_words(texts.join(F.broadcast(known), "id")).toPandas()
-    return fit(rows["label"].to_numpy(), [np.asarray(w, dtype=np.int64) for w in rows["words"]])
+    sample = (labels.select(F.col(f"`{id_col}`").alias("id"),
+                            F.col(f"`{label_col}`").cast("int").alias("label"))
+              .dropna().groupBy("id").agg(F.max("label").alias("label"))
+              .orderBy(F.xxhash64("id"), "id").limit(most))
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")
+                        ).join(F.broadcast(sample), "id")  # bounded by the limit above
+    rate = texts.agg(F.avg("label")).first()[0] or 0.0
+    known = informative_words(texts, rate) if 0 < rate < 1 else np.zeros(0, dtype=np.int64)
+    rows = text_words(texts, known).toPandas()
+    return fit(rows["label"].to_numpy(), [np.asarray(w, dtype=np.int64) for w in rows["words"]],
+               known)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
