@@ -14,6 +14,7 @@ folder with the tables ``documents``, ``labels``, ``pages`` and ``benchmark``:
 * ``packing``     -- packing of token sequences into fixed lengths.
 * ``substrings``  -- byte strings that repeat anywhere in the corpus.
 
-``arrays`` holds the vectorised text kernels and ``store`` the helpers for
+``arrays`` holds the vectorised text kernels, ``repeats`` finds repeated windows for
+``passages`` and ``substrings``, and ``store`` holds the helpers for
 tables that are written once and read several times.
 """

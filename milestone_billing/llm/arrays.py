@@ -119,7 +119,7 @@ def covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def _sliding(values: np.ndarray, width: int, least: bool) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, least: bool) -> np.ndarray:
     """The least (or greatest) of every ``width`` consecutive values."""
     pick = np.minimum if least else np.maximum
     n = len(values) - width + 1
@@ -129,17 +129,3 @@ def _sliding(values: np.ndarray, width: int, least: bool) -> np.ndarray:
     from_left = pick.accumulate(blocks, axis=1).ravel()
     to_right = pick.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     return pick(to_right[:n], from_left[width - 1:width - 1 + n])
-
-
-def window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """The positions that hold the least value of some ``width`` consecutive values.
-
-    Which positions are chosen depends on the values near them alone, so equal
-    stretches of two texts choose equal positions, and each stretch of
-    ``width`` values has one at least.
-    """
-    if len(values) < width:
-        return np.zeros(0, dtype=np.int64)
-    least = _sliding(values, width, True)
-    edge = np.zeros(width - 1, dtype=values.dtype)
-    return np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, False) == values)
