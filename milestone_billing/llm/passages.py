@@ -21,9 +21,11 @@ from milestone_billing.llm.repeats import (Windows, covered_units, keyed, repeat
                                            units, with_spans)
 from milestone_billing.llm.store import table
 
-PASSAGE_WORDS, ANCHOR_WORDS = 50, 8
+PASSAGE_WORDS, ANCHOR_WORDS = 50, 20
 #: Windows in the stretches that one automaton serves.
 SHARD_WINDOWS = 20_000
+#: Stretches around one anchor that a single automaton may have to hold.
+GROUP_STRETCHES = 2500
 
 
 def _owners(width: int):
@@ -76,7 +78,7 @@ def earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = keyed(docs, id_col, text_col)
     windows = Windows(width, min(ANCHOR_WORDS, width), True)
     spans = repeated_windows(texts.where(F.col("id").isNotNull()), windows, _owners(width),
-                             SHARD_WINDOWS).where(F.col("owner") < F.col("id"))
+                             SHARD_WINDOWS, GROUP_STRETCHES).where(F.col("owner") < F.col("id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,7 +29,7 @@ from milestone_billing.llm.arrays import (sliding, byte_values, run_starts, span
 from milestone_billing.llm.store import stored
 
 #: Distinct stretches around one anchor that are compared by their texts.
-GROUP_STRETCHES = 500
+GROUP_STRETCHES = 5000
 _PLACE_BITS = np.uint64(28)
 
 

@@ -25,7 +25,7 @@ from milestone_billing.llm.repeats import (Windows, covered_units, keyed, repeat
                                            units, with_spans)
 from milestone_billing.llm.store import table
 
-STRING_BYTES, ANCHOR_BYTES = 400, 32
+STRING_BYTES, ANCHOR_BYTES = 400, 200
 #: Most bytes in a symbol, strings in a shard, and strings that are merged at once.
 SYMBOL_BYTES, SHARD_STRINGS, BLOCK_STRINGS = 50, 200_000, 800_000
 
