@@ -4,23 +4,21 @@ Each node starts labelled with itself.  Every round a node takes the least
 label among itself and its neighbours (label propagation) and then the
 label of its label (pointer jumping), which roughly halves the distance to
 the component's least node per round, so long chains converge in a
-logarithmic number of rounds.  The loop stops when no label changes.
+logarithmic number of rounds.  Labels only ever fall, so the loop ends when
+none changes.
 
-The edge list is materialised once with ``checkpoint()``; labels are
-persisted each round and checkpointed every few rounds, which keeps the
-plan small and bounds the work a lost executor forces Spark to redo.  The
+Both steps of a round are checkpointed.  The edge list is joined once per
+round, plans stay short, and a lost executor costs no earlier round.  The
 session needs a checkpoint folder on shared storage.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 60, checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` where ``component`` is the least node id of its component.
 
     ``edges`` has columns ``src`` and ``dst`` (undirected); ``nodes`` (column
@@ -33,8 +31,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     labels = all_nodes.distinct().withColumn("component", F.col("node")).checkpoint()
-    previous = []
-    for i in range(max_rounds):
+    while True:
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), "component",
                           F.lit(None).cast(labels.schema["component"].dataType).alias("__old")))
@@ -42,23 +39,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
         # aggregation and the change test needs no extra join.
         spread = (labels.withColumn("__old", F.col("component")).unionByName(offers)
                   .groupBy("node")
-                  .agg(F.min("component").alias("component"), F.max("__old").alias("__old")))
+                  .agg(F.min("component").alias("component"), F.max("__old").alias("__old"))
+                  .checkpoint())
+        if spread.where(F.col("component") != F.col("__old")).isEmpty():
+            return labels
         parent = spread.select(F.col("node").alias("__p"), F.col("component").alias("__pc"))
-        jumped = (spread.join(parent, spread["component"] == parent["__p"], "left")
+        labels = (spread.join(parent, spread["component"] == parent["__p"], "left")
                   .select("node", F.least("component", F.coalesce("__pc", "component"))
-                          .alias("component"), "__old"))
-        if (i + 1) % checkpoint_every == 0:
-            updated = jumped.checkpoint()
-        else:
-            updated = jumped.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = updated.where(F.col("component") != F.col("__old")).limit(1).count()
-        for old in previous:
-            old.unpersist()
-        previous = [updated]
-        labels = updated.select("node", "component")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+                          .alias("component")).checkpoint())
 
 
 def star_edges(lists: DataFrame, col: str) -> DataFrame:
