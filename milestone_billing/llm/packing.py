@@ -177,17 +177,23 @@ class LocalSearch:
         return True
 
     def run(self, surplus: int) -> None:
-        """Exchange until ``surplus`` sequences are empty or no exchange helps."""
-        waiting = sorted(self.open, key=self.room.get)
-        while surplus > 0 and waiting:
-            n = waiting.pop()
-            while self.open[n] and self.room[n]:
-                kinds = {self.lengths[i]: (i,) for i in self.open[n]}
-                for a, b in combinations(self.open[n], 2):
-                    kinds.setdefault(self.lengths[a] + self.lengths[b], (a, b))
-                if not any(self._exchange(n, kinds[k]) for k in sorted(kinds, reverse=True)):
-                    break
-            surplus -= not self.open[n]
+        """Exchange until ``surplus`` sequences are empty or no exchange helps.
+
+        Each exchange raises the sum of the squared fills, so this ends.
+        """
+        changed = True
+        while changed and surplus > 0:
+            changed = False
+            # The emptiest first: it has the fewest pieces to find a place for.
+            for n in sorted((n for n in self.open if self.open[n]), key=self.room.get, reverse=True):
+                while surplus > 0 and self.open[n] and self.room[n]:
+                    kinds = {self.lengths[i]: (i,) for i in self.open[n]}
+                    for a, b in combinations(self.open[n], 2):
+                        kinds.setdefault(self.lengths[a] + self.lengths[b], (a, b))
+                    if not any(self._exchange(n, kinds[k]) for k in sorted(kinds, reverse=True)):
+                        break
+                    changed = True
+                    surplus -= not self.open[n]
 
 
 def pack(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[list[int]]:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,8 @@ IDENTITY_TERMS = {
     "ability": "blind deaf disabled autistic",
 }
 LABELLED_TEXTS = 20_000
-LEAST_TEXTS, LEAST_SIGNAL = 5, 4.0
+#: Word features of the model: each needs so many texts and so clear a signal; the clearest stay.
+LEAST_TEXTS, LEAST_SIGNAL, MOST_WORDS = 5, 4.0, 1000
 SWAP_PENALTY, SIZE_PENALTY, STEPS = 10.0, 1e-6, 500
 #: Lengths in bytes of the word beginnings that count as features besides the word.
 STEMS = (2, 3, 4, 5, 6)
@@ -51,23 +53,33 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+@lru_cache
+def _hashes_of(words: str) -> np.ndarray:
+    data = np.frombuffer(words.encode(), dtype=np.uint8)
+    starts, ends, _ = word_spans(data, np.array([0, len(data)]), ~_LETTERS)
+    return span_hashes(byte_values(data), starts, ends).view(np.int64)
+
+
 def word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, hashes, where each row's hashes begin)`` for runs of rows.
 
     Words are runs of letters, A to Z in lower case.  Each has a hash of its
-    own and one for each of its beginnings.
+    own and one for each of its beginnings; only mentions of groups have no
+    beginnings, as a swap has to change all that they say.
     """
+    mentions = np.concatenate([*map(_hashes_of, IDENTITY_TERMS.values())]).view(np.uint64)
+    mentions.sort()
     for first, data, offsets in text_parts(column):
         starts, ends, rows = word_spans(data, offsets, ~_LETTERS)
         values = byte_values(_LOWER[data])
         hashes = [span_hashes(values, starts, ends)]
         for n in STEMS:
             hashes.append(span_hashes(values, starts, np.minimum(starts + n, ends)) + np.uint64(n))
-        yield (first, np.stack(hashes, axis=1).ravel().view(np.int64), rows * len(hashes))
-
-
-def _hashes_of(words: str) -> np.ndarray:
-    return next(word_hashes(pa.array([words])))[1][::len(STEMS) + 1]
+        found = np.stack(hashes, axis=1)
+        at = np.minimum(np.searchsorted(mentions, hashes[0]), len(mentions) - 1)
+        whole = np.flatnonzero(mentions[at] == hashes[0])
+        found[whole] = found[whole, :1]
+        yield first, found.ravel().view(np.int64), rows * len(hashes)
 
 
 @dataclass(frozen=True)
@@ -95,19 +107,23 @@ class Model:
 def text_words(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
     """``(label, words)`` for rows of ``(label, text)``: the distinct hashes of each text.
 
-    With ``known``, in ascending order, only hashes among these are returned.
+    With ``known``, in ascending order, ``words`` are the places there of a text's hashes.
     """
+    kind = pa.int64() if known is None else pa.int32()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [np.zeros(0, dtype=np.int64)] * batch.num_rows
+            words = [np.zeros(0, dtype=kind.to_pandas_dtype())] * batch.num_rows
             for first, hashes, rows in word_hashes(batch.column(1)):
                 for i, (a, b) in enumerate(zip(rows, rows[1:])):
                     own = np.unique(hashes[a:b])
-                    words[first + i] = own if known is None else np.intersect1d(own, known, True)
+                    words[first + i] = own if known is None else np.flatnonzero(
+                        np.isin(known, own, assume_unique=True)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words, pa.list_(pa.int64()))], ["label", "words"])
+                [batch.column(0), pa.array(words, pa.list_(kind))], ["label", "words"])
 
-    return texts.select("label", "text").mapInArrow(run, "label int, words array<bigint>")
+    size = "bigint" if known is None else "int"
+    return texts.select("label", "text").mapInArrow(run, f"label int, words array<{size}>")
 
 
 def informative_words(texts: DataFrame, rate: float) -> np.ndarray:
@@ -119,19 +135,23 @@ def informative_words(texts: DataFrame, rate: float) -> np.ndarray:
     kinds = [_hashes_of(terms) for terms in IDENTITY_TERMS.values()]
     mentions = [int(h) for kind in kinds for h in kind]
     chance = F.sqrt(F.col("seen") * rate * (1 - rate))
-    # No more words than the sample's texts can prove to tell anything.
-    rows = (text_words(texts).select("label", F.explode("words").alias("word"))
-            .groupBy("word").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"))
-            .where((F.abs(F.col("toxic") - F.col("seen") * rate) >= LEAST_SIGNAL * chance)
-                   & (F.col("seen") >= LEAST_TEXTS) | F.col("word").isin(mentions))
+    signal = F.abs(F.col("toxic") - F.col("seen") * rate) / chance
+    counts = (text_words(texts).select("label", F.explode("words").alias("word"))
+              .groupBy("word").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic")))
+    mentioned = F.col("word").isin(mentions)
+    rows = (counts.where((signal >= LEAST_SIGNAL) & (F.col("seen") >= LEAST_TEXTS) | mentioned)
+            .orderBy(mentioned.desc(), signal.desc(), "word").limit(MOST_WORDS)
             .select("word").collect())
     found = np.array([r["word"] for r in rows], dtype=np.int64)
     return np.unique(np.concatenate([found, *(k for k in kinds if np.isin(k, found).any())]))
 
 
-def fit(labels: np.ndarray, texts: list[np.ndarray], known: np.ndarray,
+def fit(labels: np.ndarray, at: np.ndarray, number: np.ndarray, known: np.ndarray,
         swap_penalty: float = SWAP_PENALTY) -> Model:
-    """Fit the classifier on 0/1 ``labels`` and each text's hashes, all of them in ``known``.
+    """Fit the classifier on the 0/1 ``labels`` of texts.
+
+    ``at`` has the places in ``known`` of the first text's hashes, then of the
+    next one's; ``number`` tells how many each text has.
 
     With no labelled text, or with labels all alike, the score is the
     smoothed share of toxic ones for every text.
@@ -141,8 +161,7 @@ def fit(labels: np.ndarray, texts: list[np.ndarray], known: np.ndarray,
     none = Model(np.zeros(0, np.int64), np.zeros(0), float(np.log(rate / (1 - rate))))
     if not len(known) or not len(labels) or labels.min() == labels.max():
         return none
-    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    at = np.searchsorted(known, np.concatenate(texts))
+    text = np.repeat(np.arange(len(labels)), number)
     held = [k for k in map(_hashes_of, IDENTITY_TERMS.values()) if np.isin(k, known).all()]
     # One row for each mention and each other group of its kind: what the swap takes and adds.
     takes, adds = [], []
@@ -188,11 +207,15 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
               .orderBy(F.xxhash64("id"), "id").limit(most))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")
                         ).join(F.broadcast(sample), "id")  # bounded by the limit above
+    # Copies of a text would only shout down the others.
+    texts = texts.groupBy(F.xxhash64("text")).agg(F.max("label").alias("label"),
+                                                  F.first("text").alias("text"))
     rate = texts.agg(F.avg("label")).first()[0] or 0.0
     known = informative_words(texts, rate) if 0 < rate < 1 else np.zeros(0, dtype=np.int64)
-    rows = text_words(texts, known).toPandas()
-    return fit(rows["label"].to_numpy(), [np.asarray(w, dtype=np.int64) for w in rows["words"]],
-               known)
+    rows = text_words(texts, known).toArrow().combine_chunks()
+    words = rows.column("words").combine_chunks()
+    return fit(rows.column("label").to_numpy(), words.flatten().to_numpy(),
+               np.diff(words.offsets.to_numpy()), known)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
