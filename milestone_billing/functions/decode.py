@@ -104,10 +104,14 @@ def default_missing_date(c: str | Column) -> Column:
 
 
 def money(c: str | Column) -> Column:
-    """A money double as ``decimal(18,4)``, rounded to four places."""
+    """A money double as ``decimal(18,4)``, rounded to four places; NULL beyond its range."""
     return _col(c).try_cast(MONEY)
 
 
+def money_is_valid(c: str | Column) -> Column:
+    return _col(c).isNull() | money(c).isNotNull()
+
+
 def first_sale_line(c: str | Column) -> Column:
     """First element of a sale line id list; NULL for an empty list.
 

@@ -34,14 +34,15 @@ def percentage_to_invoice(price: str | Column, invoiced: str | Column) -> Column
     """Fraction left to invoice, ``1 - invoiced / subtotal``, not clamped.
 
     A zero subtotal gives +Infinity when the net invoiced amount is negative
-    (a refund), and NULL otherwise, so that the outstanding filter keeps the
-    first and drops the rest.
+    (a refund), -Infinity when it is positive, and NULL when nothing was
+    invoiced, so that the outstanding filter keeps the first and drops the rest.
     """
     price_d = _col(price).cast(T.DoubleType())
     invoiced_d = _col(invoiced).cast(T.DoubleType())
     return (
         F.when(_col(price) != 0, F.lit(1.0) - invoiced_d / price_d)
         .when(_col(invoiced) < 0, F.lit(float("inf")))
+        .when(_col(invoiced) > 0, F.lit(float("-inf")))
     )
 
 

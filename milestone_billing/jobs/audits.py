@@ -213,7 +213,7 @@ def sale_line_balance(spark: SparkSession, export_dir: str) -> DataFrame:
 def late_arriving_lines(spark: SparkSession, export_dir: str, lag_days: int = 30) -> DataFrame:
     """Lines whose first version was written more than ``lag_days`` after their date."""
     firsts = first_versions(Exports(spark, export_dir).decoded("move_lines"))
-    limit = F.col("date").cast("timestamp") + F.expr(f"INTERVAL {int(lag_days)} DAYS")
+    limit = F.col("date").cast("timestamp") + F.expr(f"INTERVAL {24 * int(lag_days)} HOURS")
     return (firsts.where(F.col("write_date") > limit)
             .select("id", "date", F.col("write_date").alias("first_written"),
                     F.datediff(F.to_date("write_date"), "date").alias("lag"),

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from milestone_billing.functions.measures import as_date, days_to_invoice
 from milestone_billing.jobs import DEFAULT_AS_OF, DEFAULT_CUTOFF
@@ -15,6 +16,7 @@ from milestone_billing.plans.backlog import BACKLOG_COLUMNS, backlog_from_export
 from milestone_billing.plans.inputs import Exports
 from milestone_billing.schemas import BACKLOG_KEYS
 from milestone_billing.session import work_dir
+from milestone_billing.sinks.partitions import partition_path, path_exists, write_partition
 
 DEFAULT_KNOWN_AT = "2025-01-01 00:00:00"
 
@@ -68,9 +70,20 @@ def backfill_backlog_history(spark: SparkSession, export_dir: str, cutoff: str =
     """
     path = f"{root or work_dir(spark) + '/billing'}/backlog_history"
     history = backlog_history(Exports(spark, export_dir), cutoff, start, end)
-    (history.repartition("as_of").write.mode("overwrite")
+    # Rebalancing keeps the files of a day few but splits days too large for one task.
+    (history.hint("rebalance", "as_of").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
-    written = spark.read.option("basePath", path).parquet(path)
+    # Days without rows are not part of the write above, and an earlier backfill may have had some.
+    first, last = (dt.date.fromisoformat(str(day)) for day in (start, end))
+    days = {first + dt.timedelta(i) for i in range((last - first).days + 1)}
+    filled = {r["as_of"] for r in history.select("as_of").distinct().collect()}
+    for day in sorted(days - filled):
+        if path_exists(spark, partition_path(path, day)):
+            write_partition(history.limit(0), path, day)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return history.limit(0)
+    schema = T.StructType([*history.drop("as_of").schema, T.StructField("as_of", T.DateType())])
+    written = spark.read.schema(schema).option("basePath", path).parquet(path)
     return (written.where((F.col("as_of") >= as_date(start)) & (F.col("as_of") <= as_date(end)))
             .select(*BACKLOG_COLUMNS, F.col("as_of").cast("date").alias("as_of")))
 

@@ -105,7 +105,8 @@ groups AS (
   SELECT *, CAST(sale_price_subtotal - invoice_amount AS DECIMAL(29,4)) AS amount_to_invoice,
     CASE WHEN sale_price_subtotal <> 0
            THEN 1.0 - CAST(invoice_amount AS DOUBLE) / CAST(sale_price_subtotal AS DOUBLE)
-         WHEN invoice_amount < 0 THEN CAST('inf' AS DOUBLE) END AS percentage_to_invoice,
+         WHEN invoice_amount < 0 THEN CAST('inf' AS DOUBLE)
+         WHEN invoice_amount > 0 THEN CAST('-inf' AS DOUBLE) END AS percentage_to_invoice,
     CAST(date_diff('day', DATE '{as_of}', date_to) AS INTEGER) AS days_to_invoice
   FROM rolled),
 backlog AS (SELECT * FROM groups WHERE percentage_to_invoice > 0)"""

@@ -15,50 +15,53 @@ from milestone_billing.operators.quality import duplicate_versions, export_quali
 from milestone_billing.operators.versions import latest_versions
 from milestone_billing.plans.inputs import Exports
 from milestone_billing.schemas import VERSIONED_TABLES
+from milestone_billing.session import work_dir
 
 
 def _ingest(spark: SparkSession, export_dir: str, table: str) -> DataFrame:
     return valid_rows(Exports(spark, export_dir).raw(table), table)
 
 
-def ingest_project_tasks(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Typed task rows, one per valid raw row, repeats kept."""
-    return _ingest(spark, export_dir, "project_tasks")
+def write_ingested(spark: SparkSession, export_dir: str, table: str,
+                   root: str | None = None) -> DataFrame:
+    """Write the typed rows of one export and its quarantine; return the typed rows.
 
+    They go to ``root``, or below the shared work folder, as ``<table>`` and
+    ``<table>_quarantine``.  Both are overwritten as a whole, so rerunning an
+    ingest of the same export gives the same tables.
+    """
+    exports = Exports(spark, export_dir)
+    raw = exports.routes() if table == "webhook_routes" else exports.raw(table)
+    path = f"{root or work_dir(spark) + '/ingested'}/{table}"
+    valid_rows(raw, table).write.mode("overwrite").parquet(path)
+    quarantined_rows(raw, table).write.mode("overwrite").parquet(f"{path}_quarantine")
+    return spark.read.parquet(path)
 
-def ingest_order_lines(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Typed sale line rows, one per valid raw row, repeats kept."""
-    return _ingest(spark, export_dir, "order_lines")
 
+def ingest_project_tasks(spark: SparkSession, export_dir: str, root: str | None = None) -> DataFrame:
+    """Typed task rows, one per valid raw row, repeats kept; invalid ones go to a quarantine."""
+    return write_ingested(spark, export_dir, "project_tasks", root)
 
-def ingest_moves(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Typed move header rows, one per valid raw row, repeats kept."""
-    return _ingest(spark, export_dir, "moves")
 
+def ingest_order_lines(spark: SparkSession, export_dir: str, root: str | None = None) -> DataFrame:
+    """Typed sale line rows, one per valid raw row, repeats kept; invalid ones go to a quarantine."""
+    return write_ingested(spark, export_dir, "order_lines", root)
 
-def ingest_move_lines(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Typed accounting line rows, one per valid raw row, repeats kept."""
-    return _ingest(spark, export_dir, "move_lines")
 
+def ingest_moves(spark: SparkSession, export_dir: str, root: str | None = None) -> DataFrame:
+    """Typed move header rows, one per valid raw row, repeats kept; invalid ones go to a quarantine."""
+    return write_ingested(spark, export_dir, "moves", root)
 
-def ingest_webhook_routes(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Routing sheet rows bound by header name; rows without a project are quarantined."""
-    return valid_rows(Exports(spark, export_dir).routes(), "webhook_routes")
 
+def ingest_move_lines(spark: SparkSession, export_dir: str, root: str | None = None) -> DataFrame:
+    """Typed accounting line rows, one per valid raw row, repeats kept; invalid ones go to a quarantine."""
+    return write_ingested(spark, export_dir, "move_lines", root)
 
-def write_ingested(spark: SparkSession, export_dir: str, table: str, out_dir: str) -> dict:
-    """Write the typed rows of one export and its quarantine below ``out_dir``.
 
-    Both outputs are overwritten as a whole, so rerunning an ingest of the
-    same export gives the same tables.
-    """
-    exports = Exports(spark, export_dir)
-    raw = exports.routes() if table == "webhook_routes" else exports.raw(table)
-    typed_path = f"{out_dir}/{table}"
-    quarantine_path = f"{out_dir}/{table}_quarantine"
-    valid_rows(raw, table).write.mode("overwrite").parquet(typed_path)
-    quarantined_rows(raw, table).write.mode("overwrite").parquet(quarantine_path)
-    return {"typed": typed_path, "quarantine": quarantine_path}
+def ingest_webhook_routes(spark: SparkSession, export_dir: str,
+                          root: str | None = None) -> DataFrame:
+    """Routing sheet rows bound by header name; rows without a project are quarantined."""
+    return write_ingested(spark, export_dir, "webhook_routes", root)
 
 
 def _current(spark: SparkSession, export_dir: str, table: str) -> DataFrame:

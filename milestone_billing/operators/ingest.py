@@ -24,7 +24,7 @@ def decode_rows(raw: DataFrame, table: str) -> DataFrame:
     Missing values (``false``) and malformed values decode to NULL;
     ``failed_field`` names the first required field that is NULL or the first
     relation, date or timestamp text that is neither ``false`` nor well
-    formed.
+    formed, or the first amount that no decimal can hold.
     """
     rels = RELATIONS.get(table, [])
     parsed = raw.select(
@@ -41,6 +41,7 @@ def decode_rows(raw: DataFrame, table: str) -> DataFrame:
     checks += [(src, D.relation_is_valid(src)) for src, _ in rels]
     checks += [(c, ok_text(c, f"__ts_{c}")) for c in TIMESTAMP_TEXT.get(table, [])]
     checks += [(c, ok_text(c, f"__d_{c}")) for c in DATE_TEXT.get(table, [])]
+    checks += [(c, D.money_is_valid(c)) for c in MONEY_COLUMNS.get(table, [])]
     failed = F.coalesce(*[F.when(~ok, F.lit(name)) for name, ok in checks]) if checks else F.lit(None)
 
     out = {}
@@ -74,6 +75,7 @@ def quarantined_rows(raw: DataFrame, table: str) -> DataFrame:
     checks += [(src, D.relation_is_valid(src)) for src, _ in rels]
     checks += [(c, D.timestamp_is_valid(c)) for c in TIMESTAMP_TEXT.get(table, [])]
     checks += [(c, D.date_is_valid(c)) for c in DATE_TEXT.get(table, [])]
+    checks += [(c, D.money_is_valid(c)) for c in MONEY_COLUMNS.get(table, [])]
     failed = F.coalesce(*[F.when(~ok, F.lit(name)) for name, ok in checks]).cast("string")
     return (raw.select(*fields, failed.alias(FAILED))
             .where(F.col(FAILED).isNotNull())

@@ -65,7 +65,8 @@ class PersistedTables:
     def __init__(self, source):
         self.source = source
         self.spark = source.spark
-        self.export_dir = getattr(source, "export_dir", None)
+        self.export_dir = source.export_dir
+        self.known_at = source.known_at
         self._current: dict[str, DataFrame] = {}
 
     def current(self, table: str) -> DataFrame:

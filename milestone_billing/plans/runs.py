@@ -15,7 +15,9 @@ Webhook URLs are written only to the outbox; nothing here logs them.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +29,10 @@ from milestone_billing.plans.backlog import (BACKLOG_COLUMNS, backlog_from_expor
 from milestone_billing.plans.inputs import Exports, PersistedTables
 from milestone_billing.plans.ledger import ledger_from_exports
 from milestone_billing.plans.reminders import project_reminders
-from milestone_billing.sinks.partitions import (partition_complete, partition_rows,
+from milestone_billing.schemas import VERSIONED_TABLES
+from milestone_billing.sinks.partitions import (input_state, partition_complete, partition_rows,
                                                 read_partition, write_partition)
+from milestone_billing.sources.exports import export_path
 
 OUTBOX_COLUMNS = ["project_name", "webhook", "payload", "min_days", "message_id", "as_of"]
 OUTBOX_SCHEMA = T.StructType([
@@ -55,27 +59,41 @@ def outbox_rows(exports: Exports, report: DataFrame, as_of: str, roles: dict | N
                             .alias("message_id"))
 
 
+def made_from(exports: Exports, **parameters) -> str:
+    """A digest of the export files and the parameters that an output depends on."""
+    tables = [*VERSIONED_TABLES, "webhook_routes"]
+    state = input_state(exports.spark, [export_path(exports.export_dir, t) for t in tables])
+    known_at = getattr(exports, "known_at", None)
+    content = json.dumps([state, known_at, parameters], sort_keys=True, default=str)
+    return hashlib.sha256(content.encode()).hexdigest()
+
+
+def write_ledger(exports: Exports, root: str, as_of: str) -> str:
+    return write_partition(ledger_from_exports(exports), f"{root}/ledger", as_of,
+                           made_from(exports))
+
+
 def write_report(exports: Exports, root: str, cutoff: str, as_of: str) -> str:
-    return write_partition(report_rows(exports, cutoff, as_of), f"{root}/report", as_of)
+    return write_partition(report_rows(exports, cutoff, as_of), f"{root}/report", as_of,
+                           made_from(exports, cutoff=cutoff, as_of=as_of))
 
 
 def write_outbox(exports: Exports, root: str, cutoff: str, as_of: str, roles: dict | None,
                  wording: Wording = DEFAULT_WORDING) -> str:
     """Replace the outbox of ``as_of``.
 
-    The outbox is computed from the report written for the same date when
-    it is complete, so both outputs describe the same backlog.
+    A report of the same date is read instead of computed anew if it was
+    written from the same exports and parameters.
     """
-    if partition_complete(exports.spark, f"{root}/report", as_of):
+    if partition_complete(exports.spark, f"{root}/report", as_of,
+                          made_from(exports, cutoff=cutoff, as_of=as_of)):
         report = read_partition(exports.spark, f"{root}/report", as_of).drop("as_of")
     else:
         report = report_rows(exports, cutoff, as_of)
     return write_partition(outbox_rows(exports, report, as_of, roles, wording),
-                           f"{root}/outbox", as_of)
-
-
-def write_ledger(exports: Exports, root: str, as_of: str) -> str:
-    return write_partition(ledger_from_exports(exports), f"{root}/ledger", as_of)
+                           f"{root}/outbox", as_of,
+                           made_from(exports, cutoff=cutoff, as_of=as_of, roles=roles,
+                                     wording=asdict(wording)))
 
 
 def record_run(spark: SparkSession, root: str, as_of: str, params: dict, counts: dict) -> str:
@@ -92,10 +110,13 @@ def daily_run(exports: Exports, root: str, cutoff: str, as_of: str, roles: dict
               wording: Wording = DEFAULT_WORDING, resume: bool = False) -> dict[str, int]:
     """Write ledger, report and outbox for ``as_of``; return rows written per output.
 
-    With ``resume``, outputs whose partition is already complete are kept and
-    only the missing or incomplete ones are redone, whole.
+    With ``resume``, complete outputs of the same exports and parameters are
+    kept, and all others are redone, whole.
     """
     spark = exports.spark
+    known = {"ledger": {}, "report": {"cutoff": cutoff, "as_of": as_of},
+             "outbox": {"cutoff": cutoff, "as_of": as_of, "roles": roles,
+                        "wording": asdict(wording)}}
     exports = PersistedTables(exports)
     writers = {
         "ledger": lambda: write_ledger(exports, root, as_of),
@@ -104,7 +125,8 @@ def daily_run(exports: Exports, root: str, cutoff: str, as_of: str, roles: dict
     }
     try:
         for name in OUTPUTS:
-            if resume and partition_complete(spark, f"{root}/{name}", as_of):
+            if resume and partition_complete(spark, f"{root}/{name}", as_of,
+                                             made_from(exports, **known[name])):
                 continue
             writers[name]()
     finally:

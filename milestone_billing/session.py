@@ -35,13 +35,15 @@ def work_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep state write below this folder, so it must
     be visible to every executor (HDFS, object store, NFS).  It is the
     cluster's ``spark.checkpoint.dir`` setting, or the folder given to
-    ``SparkContext.setCheckpointDir``.  When neither is set, a folder below
-    the session's warehouse (``spark.sql.warehouse.dir``, where Spark keeps
-    managed tables) is used and registered as the checkpoint folder.
+    ``SparkContext.setCheckpointDir``.  When neither is set, a local
+    session uses a folder below its warehouse (``spark.sql.warehouse.dir``),
+    and any other raises an error, as its executors may share no folder.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = f"{warehouse}/milestone_billing_work"
         sc.setCheckpointDir(f"{path}/checkpoints")

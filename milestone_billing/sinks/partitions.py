@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MADE_FROM = "made_from"
+
 
 def partition_path(table_path: str, as_of: str | dt.date) -> str:
     return f"{table_path.rstrip('/')}/as_of={as_of}"
@@ -30,15 +32,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def partition_complete(spark: SparkSession, table_path: str, as_of: str | dt.date) -> bool:
-    """True when the partition of ``as_of`` was written by a committed job."""
-    return path_exists(spark, f"{partition_path(table_path, as_of)}/_SUCCESS")
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and times of all files below ``paths``, as one text."""
+    found = []
+    for path in paths:
+        fs, hpath = _fs_path(spark, path)
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
+def partition_complete(spark: SparkSession, table_path: str, as_of: str | dt.date,
+                       made_from: str | None = None) -> bool:
+    """Whether a committed job wrote the partition of ``as_of``, from ``made_from`` if given."""
+    path = partition_path(table_path, as_of)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return False
+    if made_from is None:
+        return True
+    first = spark.read.parquet(path).schema.fields[0]
+    return first.metadata.get(MADE_FROM) == made_from
+
 
+def write_partition(df: DataFrame, table_path: str, as_of: str | dt.date,
+                    made_from: str | None = None) -> str:
+    """Replace the ``as_of`` partition of ``table_path`` with ``df`` (without an as_of column).
 
-def write_partition(df: DataFrame, table_path: str, as_of: str | dt.date) -> str:
-    """Replace the ``as_of`` partition of ``table_path`` with ``df`` (without an as_of column)."""
+    ``made_from`` names the inputs and parameters.  It is kept with the schema
+    in the files themselves, so it always belongs to the rows beside it.
+    """
     path = partition_path(table_path, as_of)
-    df.drop("as_of").write.mode("overwrite").parquet(path)
+    rows = df.drop("as_of")
+    if made_from is not None:
+        rows = rows.withMetadata(rows.columns[0], {MADE_FROM: made_from})
+    rows.write.mode("overwrite").parquet(path)
     return path
 
 

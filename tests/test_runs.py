@@ -1,14 +1,18 @@
 """Written outputs: reruns replace a date, a stopped run resumes without duplicates."""
 
+import datetime as dt
 import os
 
 from golden import AS_OF, CUTOFF, write_exports
 from pyspark.sql import functions as F
 
+from milestone_billing.jobs.history import backfill_backlog_history
 from milestone_billing.jobs.runs import (billing_report_export, daily_billing_run,
-                                         resume_billing_run)
+                                         reminder_outbox_write, resume_billing_run)
+from milestone_billing.jobs.tables import ingest_order_lines
 from milestone_billing.plans.inputs import Exports
 from milestone_billing.plans.runs import read_outbox, write_ledger, write_report
+from milestone_billing.schemas import RAW_SCHEMAS
 from milestone_billing.sinks.partitions import partition_complete, partition_path
 
 
@@ -70,3 +74,41 @@ def test_resume_after_each_stage_equals_one_run(spark, scratch):
             assert got == expected[name], (stage, name)
         assert _rows(out.drop("as_of")) == expected["outbox"]
         assert _rows(read_outbox(spark, root, AS_OF).drop("as_of")) == expected["outbox"]
+
+
+def test_outputs_depend_only_on_their_own_inputs(spark, scratch, small_dir):
+    folder = write_exports(spark, f"{scratch}/in")
+    root = f"{scratch}/shared"
+    expected = {(d, c): _rows(reminder_outbox_write(spark, d, cutoff=c, as_of=AS_OF,
+                                                    root=f"{scratch}/clean_{i}"))
+                for i, (d, c) in enumerate([(folder, CUTOFF), (small_dir, CUTOFF),
+                                            (folder, "2030-01-01")])}
+    assert expected[folder, CUTOFF] and not expected[folder, "2030-01-01"]
+    daily_billing_run(spark, folder, cutoff=CUTOFF, as_of=AS_OF, root=root)
+    for (source, cutoff), rows in expected.items():
+        for write in (reminder_outbox_write, resume_billing_run):
+            got = write(spark, source, cutoff=cutoff, as_of=AS_OF, root=root)
+            assert _rows(got) == rows, (source, cutoff, write)
+
+
+def test_backfill_clears_days_that_became_empty(spark, scratch):
+    folder = write_exports(spark, f"{scratch}/in")
+    days = {"start": "2024-06-01", "end": "2024-06-03", "root": scratch}
+    assert backfill_backlog_history(spark, folder, cutoff=CUTOFF, **days).count() > 0
+    assert backfill_backlog_history(spark, folder, cutoff="2030-01-01", **days).count() == 0
+    assert backfill_backlog_history(spark, folder, cutoff=CUTOFF, **days).count() > 0
+
+
+def test_ingest_quarantines_each_bad_row_once(spark, scratch):
+    # Rows made up for this test: one sound, one for each way to be malformed.
+    good = (1, '[5, "S5"]', "x", "2024-01-01 00:00:00", 10.0, '[1, "ARS"]', dt.datetime(2024, 1, 1))
+    bad = {"id": (None, *good[1:]), "order_id": (2, "[5", *good[2:]),
+           "create_date": (3, *good[1:3], "soon", *good[4:]),
+           "price_subtotal": (4, *good[1:4], 1e30, *good[5:]),
+           "currency_id": (5, *good[1:5], "ARS", good[6])}
+    spark.createDataFrame([good, *bad.values()], RAW_SCHEMAS["order_lines"]).write.parquet(
+        f"{scratch}/in/order_lines.parquet")
+    typed = ingest_order_lines(spark, f"{scratch}/in", root=scratch)
+    assert [r.id for r in typed.collect()] == [1]
+    found = spark.read.parquet(f"{scratch}/order_lines_quarantine").collect()
+    assert sorted(r.failed_field for r in found) == sorted(bad)
