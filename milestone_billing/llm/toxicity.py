@@ -113,14 +113,14 @@ def text_words(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [np.zeros(0, dtype=kind.to_pandas_dtype())] * batch.num_rows
             for first, hashes, rows in word_hashes(batch.column(1)):
-                for i, (a, b) in enumerate(zip(rows, rows[1:])):
-                    own = np.unique(hashes[a:b])
-                    words[first + i] = own if known is None else np.flatnonzero(
-                        np.isin(known, own, assume_unique=True)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words, pa.list_(kind))], ["label", "words"])
+                words = [np.unique(hashes[a:b]) for a, b in zip(rows, rows[1:])]
+                if known is not None:
+                    words = [np.flatnonzero(np.isin(known, own, assume_unique=True)) for own in words]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(words)), pa.array(
+                        [w.astype(kind.to_pandas_dtype()) for w in words], pa.list_(kind))],
+                    ["label", "words"])
 
     size = "bigint" if known is None else "int"
     return texts.select("label", "text").mapInArrow(run, f"label int, words array<{size}>")
