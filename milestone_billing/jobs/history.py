@@ -80,7 +80,7 @@ def backfill_backlog_history(spark: SparkSession, export_dir: str, cutoff: str =
     for day in sorted(days - filled):
         if path_exists(spark, partition_path(path, day)):
             write_partition(history.limit(0), path, day)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, path):
         return history.limit(0)
     schema = T.StructType([*history.drop("as_of").schema, T.StructField("as_of", T.DateType())])
     written = spark.read.schema(schema).option("basePath", path).parquet(path)

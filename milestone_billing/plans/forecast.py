@@ -1,105 +1,126 @@
-"""Invoice delay model and backlog clearance forecast.
-
-The model learns how many days after its due date a milestone is first
-invoiced.  It is a backed-off median: the median delay of the milestone's
-project when the project has enough invoiced milestones, else of its sale
-currency, else of all milestones.  Medians come from mergeable quantile
-sketches (``percentile_approx``), so fitting is one aggregation per level
-and never gathers a group in one place.
+"""When the open backlog will be invoiced, learnt from how earlier backlogs were.
+
+For each of the last months the model looks at what was open at its start and
+at how much of that was invoiced in it.  The share depends on the sale currency
+and on the months since the due date.  Shares of rare cases lean on the
+currency's overall share, by their number of examples.  Applied month after
+month, the shares turn an open amount into a schedule.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milestone_billing.functions.decode import MISSING_DATE_SENTINEL
 from milestone_billing.functions.measures import as_date, month_start
 from milestone_billing.operators.scans import scan_milestones, scan_sale_lines
-from milestone_billing.operators.sketches import with_total
-
-ACCURACY = 10_000
 
+HISTORY_MONTHS, HORIZON_MONTHS = 12, 24
+#: Months since the due date that are told apart; earlier and later ones count as the nearest.
+LEAST_AGE, GREATEST_AGE = -3, 12
+#: Examples at which a case counts as much as the currency's overall share.
+PRIOR_EXAMPLES = 20
+
+
+def age_in_months(due, month):
+    """Months from the due date's month to ``month``, within the ages told apart."""
+    months = F.months_between(month, month_start(due)).cast("int")
+    return F.greatest(F.lit(LEAST_AGE), F.least(F.lit(GREATEST_AGE), months))
+
+
+def monthly_examples(tasks: DataFrame, sale_lines: DataFrame, move_lines: DataFrame,
+                     as_of: str) -> DataFrame:
+    """``(sale_currency_name, age, open, invoiced)`` of each open sale line and past month."""
+    this_month = month_start(as_date(as_of))
+    due = (scan_milestones(tasks).where(F.col("sale_line_db_id").isNotNull())
+           .groupBy("sale_line_db_id").agg(F.max("date_to").alias("date_to")))
+    before = F.add_months(this_month, -HISTORY_MONTHS - 1)
+    grid = (scan_sale_lines(sale_lines).join(due, "sale_line_db_id")
+            .select("sale_line_db_id", "sale_currency_name", "sale_price_subtotal", "date_to",
+                    F.explode(F.sequence(before, F.add_months(this_month, -1),
+                                         F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    # All that was invoiced earlier counts in the month before the first one.
+    invoiced = (move_lines.where(F.col("date") < this_month)
+                .select(F.try_element_at("sale_line_ids", F.lit(1)).alias("sale_line_db_id"),
+                        F.col("currency_name").alias("sale_currency_name"),
+                        F.greatest(month_start("date"), before).alias("month"), "amount_currency")
+                .groupBy("sale_line_db_id", "sale_currency_name", "month")
+                .agg(F.sum(-F.col("amount_currency")).alias("invoiced")))
+    earlier = (Window.partitionBy("sale_line_db_id").orderBy("month")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    amount = F.coalesce("invoiced", F.lit(0)).cast("double")
+    return (grid.join(invoiced, ["sale_line_db_id", "sale_currency_name", "month"], "left")
+            .withColumn("open", F.col("sale_price_subtotal").cast("double") - F.sum(amount)
+                        .over(earlier))
+            .where((F.col("month") > before) & (F.col("open") > 0))
+            .select("sale_currency_name", age_in_months("date_to", F.col("month")).alias("age"),
+                    "open", F.greatest(F.lit(0.0), F.least("open", amount)).alias("invoiced")))
+
+
+def invoicing_shares(examples: DataFrame) -> DataFrame:
+    """``(sale_currency_name, shares)``: the share invoiced in a month, by age from the least on."""
+    cases = examples.groupBy("sale_currency_name", "age").agg(
+        F.sum("invoiced").alias("invoiced"), F.sum("open").alias("open"), F.count("*").alias("n"))
+    whole = Window.partitionBy("sale_currency_name")
+    overall = F.sum("invoiced").over(whole) / F.sum("open").over(whole)
+    share = ((F.col("n") * F.col("invoiced") / F.col("open") + PRIOR_EXAMPLES * F.col("overall"))
+             / (F.col("n") + PRIOR_EXAMPLES))
+    ages = F.sequence(F.lit(LEAST_AGE), F.lit(GREATEST_AGE))
+    return (cases.withColumn("overall", overall)
+            .groupBy("sale_currency_name")
+            .agg(F.map_from_entries(F.collect_list(F.struct("age", share))).alias("known"),
+                 F.first("overall").alias("overall"))
+            .select("sale_currency_name", F.transform(ages, lambda a: F.coalesce(
+                F.try_element_at("known", a), F.col("overall"))).alias("shares")))
+
+
+def with_schedule(backlog: DataFrame, shares: DataFrame, as_of: str) -> DataFrame:
+    """Backlog rows with ``schedule``: the part of the open amount invoiced in each coming month.
+
+    The first month is the one after that of ``as_of``.  Currencies without
+    history have a NULL schedule.
+    """
+    first = F.add_months(month_start(as_date(as_of)), 1)
+    place = age_in_months("date_to", first) - LEAST_AGE
+    last = GREATEST_AGE - LEAST_AGE
 
-@dataclass(frozen=True)
-class DelayModel:
-    """Fitted medians per project and per currency, plus the global median."""
+    def left_after(months):
+        """What is still open after so many months."""
+        return F.aggregate(F.sequence(F.lit(0), months), F.lit(1.0), lambda left, h: F.when(
+            h == 0, left).otherwise(left * (1 - F.get("shares", F.least(
+                F.col("place") + h - 1, F.lit(last))))))
 
-    by_project: DataFrame
-    by_currency: DataFrame
-    overall: DataFrame
-    min_support: int
+    parts = F.transform(F.sequence(F.lit(1), F.lit(HORIZON_MONTHS)),
+                        lambda h: left_after(h - 1) - left_after(h))
+    return (backlog.join(shares, "sale_currency_name", "left").withColumn("place", place)
+            .withColumn("schedule", F.when(F.col("shares").isNotNull(), parts))
+            .drop("shares", "place"))
 
 
-def delay_examples(tasks: DataFrame, sale_lines: DataFrame, move_lines: DataFrame,
-                   as_of: str) -> DataFrame:
-    """Milestones first invoiced on or before ``as_of``, with their delay in days.
+def expected_invoicing(scheduled: DataFrame, as_of: str) -> DataFrame:
+    """Rows with the month by which half of the open amount is expected to be invoiced.
 
-    ``delay`` is first invoice date minus due date (negative when invoiced
-    early).  Milestones without a due date are left out.
+    ``expected_invoice_date`` is NULL where that lies beyond the horizon, and
+    so is ``predicted_delay_days``, its distance from the due date.
     """
-    milestones = scan_milestones(tasks).where(
-        F.col("date_to") != F.lit(MISSING_DATE_SENTINEL).cast("date"))
-    sales = scan_sale_lines(sale_lines).select("sale_line_db_id", "sale_currency_name")
-    firsts = (move_lines
-              .select(F.try_element_at("sale_line_ids", F.lit(1)).alias("sale_line_db_id"),
-                      "date")
-              .where(F.col("sale_line_db_id").isNotNull()
-                     & (F.col("date") <= as_date(as_of)))
-              .groupBy("sale_line_db_id").agg(F.min("date").alias("first_invoice")))
-    return (milestones.join(sales, "sale_line_db_id", "inner")
-            .join(firsts, "sale_line_db_id", "inner")
-            .select("id", "project_name", "sale_currency_name", "date_to", "first_invoice",
-                    F.datediff("first_invoice", "date_to").alias("delay")))
-
-
-def fit_delay_model(examples: DataFrame, min_support: int = 5) -> DelayModel:
-    median = F.percentile_approx("delay", 0.5, ACCURACY)
-    by_project = examples.groupBy("project_name", "sale_currency_name").agg(
-        median.alias("project_delay"), F.count(F.lit(1)).alias("project_support"))
-    by_currency = examples.groupBy("sale_currency_name").agg(
-        median.alias("currency_delay"), F.count(F.lit(1)).alias("currency_support"))
-    overall = examples.agg(median.alias("overall_delay"))
-    return DelayModel(by_project, by_currency, overall, min_support)
-
-
-def score_delays(model: DelayModel, rows: DataFrame) -> DataFrame:
-    """Rows (with project_name, sale_currency_name, date_to) plus the predicted delay."""
-    scored = (rows.join(model.by_project, ["project_name", "sale_currency_name"], "left")
-              .join(model.by_currency, "sale_currency_name", "left"))
-    scored = with_total(scored, model.overall.select("overall_delay"), "overall_delay")
-    enough = F.lit(model.min_support)
-    delay = (F.when(F.col("project_support") >= enough, F.col("project_delay"))
-             .when(F.col("currency_support") >= enough, F.col("currency_delay"))
-             .otherwise(F.coalesce(F.col("overall_delay"), F.lit(0))))
-    basis = (F.when(F.col("project_support") >= enough, "project")
-             .when(F.col("currency_support") >= enough, "currency")
-             .otherwise("overall"))
-    return (scored.withColumn("predicted_delay_days", delay.cast("int"))
-            .withColumn("basis", basis)
-            .drop("project_delay", "project_support", "currency_delay", "currency_support",
-                  "overall_delay"))
-
-
-def expected_invoicing(scored_backlog: DataFrame, as_of: str) -> DataFrame:
-    """Expected invoice date of each backlog row: due date plus predicted delay,
-    but never before the analysis date."""
-    expected = F.date_add("date_to", F.col("predicted_delay_days"))
-    return scored_backlog.withColumn("expected_invoice_date",
-                                     F.greatest(expected, as_date(as_of)))
-
-
-def clearance_forecast(expected: DataFrame) -> DataFrame:
-    """Per sale currency and month: amount of today's backlog expected to be invoiced."""
-    from pyspark.sql import Window
-    monthly = (expected.where(F.col("amount_to_invoice") > 0)
-               .groupBy("sale_currency_name",
-                        month_start("expected_invoice_date").alias("month"))
-               .agg(F.sum("amount_to_invoice").cast("decimal(38,4)").alias("expected_amount"),
-                    F.count(F.lit(1)).alias("rows")))
-    w = (Window.partitionBy("sale_currency_name").orderBy("month")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sums = F.transform(F.sequence(F.lit(1), F.lit(HORIZON_MONTHS)), lambda h: F.aggregate(
+        F.slice("schedule", F.lit(1), h), F.lit(0.0), lambda a, b: a + b))
+    months = F.array_position(F.transform(sums, lambda s: s >= 0.5), F.lit(True)).cast("int")
+    expected = F.when(months > 0, F.add_months(month_start(as_date(as_of)), months))
+    return (scheduled.withColumn("expected_invoice_date", expected)
+            .withColumn("predicted_delay_days", F.datediff("expected_invoice_date", "date_to")))
+
+
+def clearance_forecast(scheduled: DataFrame, as_of: str) -> DataFrame:
+    """Per sale currency and coming month: the part of today's backlog expected to be invoiced."""
+    monthly = (scheduled.where(F.col("amount_to_invoice") > 0)
+               .select("sale_currency_name", "amount_to_invoice",
+                       F.posexplode("schedule").alias("ahead", "part"))
+               .groupBy("sale_currency_name", F.add_months(month_start(as_date(as_of)),
+                                                           F.col("ahead") + 1).alias("month"))
+               .agg(F.sum(F.col("amount_to_invoice").cast("double") * F.col("part"))
+                    .cast("decimal(38,4)").alias("expected_amount")))
+    so_far = (Window.partitionBy("sale_currency_name").orderBy("month")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return monthly.withColumn("cumulative_amount",
-                              F.sum("expected_amount").over(w).cast("decimal(38,4)"))
+                              F.sum("expected_amount").over(so_far).cast("decimal(38,4)"))
