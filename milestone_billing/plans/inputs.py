@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from milestone_billing.operators.ingest import FAILED, decode_rows
 from milestone_billing.operators.versions import latest_versions
+from milestone_billing.schemas import VERSIONED_TABLES
 from milestone_billing.sources.exports import export_path, read_export, read_routes
 
 
@@ -48,6 +49,10 @@ class Exports:
     def routes(self) -> DataFrame:
         return read_routes(self.spark, export_path(self.export_dir, "webhook_routes"))
 
+    def input_paths(self) -> list[str]:
+        """Where the exported files lie."""
+        return [export_path(self.export_dir, t) for t in (*VERSIONED_TABLES, "webhook_routes")]
+
     def has_routes(self) -> bool:
         """Whether the export folder holds a routing sheet."""
         from milestone_billing.sinks.partitions import path_exists
@@ -65,8 +70,8 @@ class PersistedTables:
     def __init__(self, source):
         self.source = source
         self.spark = source.spark
-        self.export_dir = source.export_dir
-        self.known_at = source.known_at
+        self.export_dir = getattr(source, "export_dir", None)
+        self.known_at = getattr(source, "known_at", None)
         self._current: dict[str, DataFrame] = {}
 
     def current(self, table: str) -> DataFrame:
@@ -85,6 +90,9 @@ class PersistedTables:
     def has_routes(self) -> bool:
         return self.source.has_routes()
 
+    def input_paths(self) -> list[str]:
+        return self.source.input_paths()
+
     def release(self) -> None:
         for df in self._current.values():
             df.unpersist()

@@ -29,10 +29,8 @@ from milestone_billing.plans.backlog import (BACKLOG_COLUMNS, backlog_from_expor
 from milestone_billing.plans.inputs import Exports, PersistedTables
 from milestone_billing.plans.ledger import ledger_from_exports
 from milestone_billing.plans.reminders import project_reminders
-from milestone_billing.schemas import VERSIONED_TABLES
 from milestone_billing.sinks.partitions import (input_state, partition_complete, partition_rows,
                                                 read_partition, write_partition)
-from milestone_billing.sources.exports import export_path
 
 OUTBOX_COLUMNS = ["project_name", "webhook", "payload", "min_days", "message_id", "as_of"]
 OUTBOX_SCHEMA = T.StructType([
@@ -61,8 +59,7 @@ def outbox_rows(exports: Exports, report: DataFrame, as_of: str, roles: dict | N
 
 def made_from(exports: Exports, **parameters) -> str:
     """A digest of the export files and the parameters that an output depends on."""
-    tables = [*VERSIONED_TABLES, "webhook_routes"]
-    state = input_state(exports.spark, [export_path(exports.export_dir, t) for t in tables])
+    state = input_state(exports.spark, exports.input_paths())
     known_at = getattr(exports, "known_at", None)
     content = json.dumps([state, known_at, parameters], sort_keys=True, default=str)
     return hashlib.sha256(content.encode()).hexdigest()
