@@ -11,6 +11,7 @@ from milestone_billing.plans.runs import (OUTPUTS, daily_run, read_outbox, write
                                           write_report)
 from milestone_billing.sinks.partitions import read_partition
 from milestone_billing.session import work_dir
+from milestone_billing.sources.exports import export_path
 
 
 def billing_root(spark: SparkSession, root: str | None = None) -> str:
@@ -58,3 +59,29 @@ def resume_billing_run(spark: SparkSession, export_dir: str, cutoff: str = DEFAU
     daily_run(Exports(spark, export_dir), root, cutoff, as_of,
               DEFAULT_ROLES if roles is None else roles, resume=True)
     return read_outbox(spark, root, as_of).where(F.col("as_of").isNotNull())
+
+
+def reminder_delivery_log(spark: SparkSession, export_dir: str, cutoff: str = DEFAULT_CUTOFF,
+                          as_of: str = DEFAULT_AS_OF, min_failures: int = 2,
+                          root: str | None = None) -> DataFrame:
+    """Reminders of ``as_of`` that never arrived or failed repeatedly, without their webhooks.
+
+    ``reminder_deliveries`` has one row per attempt, by analysis date and
+    project name; a status from 200 to 299 means delivered.
+    """
+    sent = reminder_outbox_write(spark, export_dir, cutoff, as_of, root=root).select(
+        "message_id", "as_of", "project_name")
+    delivered = F.col("status").between(200, 299)
+    attempts = (spark.read.parquet(export_path(export_dir, "reminder_deliveries"))
+                .where(F.col("as_of") == F.lit(str(as_of)).cast("date"))
+                .dropDuplicates(["attempt_id"]).groupBy("project_name").agg(
+                    F.count("*").alias("attempts"),
+                    F.count(F.when(~F.coalesce(delivered, F.lit(False)), 1)).alias("failures"),
+                    F.max_by("status", F.struct("attempted_at", "attempt_id")).alias("last_status"),
+                    F.min(F.when(delivered, F.col("attempted_at").cast("timestamp"))).alias("delivered_at")))
+    state = (F.when(F.col("delivered_at").isNotNull(), "delivered")
+             .when(F.col("attempts") > 0, "failed").otherwise("unsent"))
+    return (sent.join(attempts, "project_name", "left").fillna(0, ["attempts", "failures"])
+            .where(F.col("delivered_at").isNull() | (F.col("failures") >= min_failures))
+            .select("message_id", "as_of", "project_name", state.alias("state"), "attempts",
+                    "failures", "last_status", "delivered_at"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from milestone_billing.jobs.history import backfill_backlog_history
 from milestone_billing.jobs.runs import (billing_report_export, daily_billing_run,
-                                         reminder_outbox_write, resume_billing_run)
+                                         reminder_delivery_log, reminder_outbox_write,
+                                         resume_billing_run)
 from milestone_billing.jobs.tables import ingest_order_lines
 from milestone_billing.plans.inputs import Exports
 from milestone_billing.plans.runs import read_outbox, write_ledger, write_report
@@ -86,7 +87,8 @@ def test_outputs_depend_only_on_their_own_inputs(spark, scratch, small_dir):
     assert expected[folder, CUTOFF] and not expected[folder, "2030-01-01"]
     daily_billing_run(spark, folder, cutoff=CUTOFF, as_of=AS_OF, root=root)
     for (source, cutoff), rows in expected.items():
-        for write in (reminder_outbox_write, resume_billing_run):
+        for write in (reminder_delivery_log, reminder_outbox_write,
+                                         resume_billing_run):
             got = write(spark, source, cutoff=cutoff, as_of=AS_OF, root=root)
             assert _rows(got) == rows, (source, cutoff, write)
 
@@ -112,3 +114,24 @@ def test_ingest_quarantines_each_bad_row_once(spark, scratch):
     assert [r.id for r in typed.collect()] == [1]
     found = spark.read.parquet(f"{scratch}/order_lines_quarantine").collect()
     assert sorted(r.failed_field for r in found) == sorted(bad)
+
+
+def test_delivery_log_lists_what_needs_follow_up(spark, scratch):
+    folder = write_exports(spark, f"{scratch}/in")
+    names = sorted(r.project_name for r in reminder_outbox_write(
+        spark, folder, cutoff=CUTOFF, as_of=AS_OF, root=scratch).collect())
+    assert len(names) == 3
+    day, at = dt.date.fromisoformat(AS_OF), dt.datetime(2024, 6, 1, 9)
+    # Attempts made up for this test: one project fails twice and then arrives, one never arrives.
+    rows = [(1, day, names[0], at, 500), (2, day, names[0], at + dt.timedelta(minutes=1), None),
+            (3, day, names[0], at + dt.timedelta(minutes=2), 204), (4, day, names[1], at, 404),
+            (4, day, names[1], at, 404), (5, dt.date(2020, 1, 1), names[2], at, 204),
+            (6, day, "nobody", at, 500)]
+    spark.createDataFrame(rows, "attempt_id long, as_of date, project_name string, "
+                          "attempted_at timestamp, status long").write.parquet(
+        f"{folder}/reminder_deliveries.parquet")
+    log = reminder_delivery_log(spark, folder, cutoff=CUTOFF, as_of=AS_OF, root=scratch)
+    assert "webhook" not in log.columns
+    got = {r.project_name: (r.state, r.attempts, r.failures, r.last_status) for r in log.collect()}
+    assert got == {names[0]: ("delivered", 3, 2, 204), names[1]: ("failed", 1, 1, 404),
+                   names[2]: ("unsent", 0, 0, None)}
