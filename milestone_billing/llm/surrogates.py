@@ -4,7 +4,7 @@ Every surrogate comes from a keyed permutation of all strings of one format:
 digits stay digits, letters stay letters of their script with vowels as vowels,
 and marks stay in place.  Two entities therefore never share a surrogate, and
 an entity has the same one wherever it occurs, with no table to keep or join.
-First names move within the names of their gender and script.  Where a format
+Usual first names move within the names of their gender and script.  Where a format
 has rules (card check digits, private address ranges), the permutation is
 applied again until the result obeys the same rules as the original.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from ipaddress import IPv4Address
@@ -26,19 +27,80 @@ from milestone_billing.llm.store import table
 
 #: First names by script and gender; each moves within its list.
 FIRST_NAMES = {
-    "latin female": "Alice Amelia Andrea Anna Barbara Camille Carmen Carolina Catherine Charlotte "
-                    "Christine Claire Elena Elizabeth Emily Emma Franziska Isabel Jennifer Julia "
-                    "Katharina Laura Linda Lucia Margaret Maria Martina Mary Olivia Patricia "
-                    "Sabine Sarah Sofia Susan Ursula",
-    "latin male": "Alexander Andreas Antonio Carlos Charles Daniel David Diego Edward Francisco "
-                  "François George Hans Henri Jacques James Jean Johannes John Jorge José Juan "
-                  "Jürgen Klaus Luis Manuel Michael Miguel Paul Peter Philippe Pierre Robert "
-                  "Stefan Thomas William Wolfgang",
-    "cyrillic female": "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    "cyrillic male": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+    "latin female": """
+        Abigail Adriana Agnes Agnieszka Aisha Alejandra Alexandra Alice Alicia Alina Allison Amanda
+        Amber Amelia Amélie Amina Amy Ana Andrea Angela Angelika Anita Anja Anke Ann Anna Anne Annette
+        Antje Antonia Ashley Astrid Audrey Aurélie Ayşe Barbara Beatrice Beatriz Bettina Beverly
+        Birgit Brenda Brigitte Camila Camille Carla Carmen Carol Carolina Caroline Carolyn Catherine
+        Cécile Céline Chantal Charlotte Cheryl Chiara Chloé Christina Christine Cindy Claire Clara
+        Claudia Concepción Corinne Cristina Cynthia Dagmar Daniela Danielle Deborah Debra Delphine
+        Denise Diana Diane Dolores Donna Doris Dorothy Édith Elena Elisabeth Élise Elizabeth Elke Ella
+        Ellen Élodie Emily Emma Erika Esther Eva Evelyn Fatima Fatma Fernanda Fiona Florence Françoise
+        Franziska Frida Gabriela Gabriele Gisela Giulia Gloria Guadalupe Hannah Heather Heidi Heike
+        Helen Helena Helga Hélène Ines Ingrid Irene Isabel Isabella Isabelle Jacqueline Jana Jane Janet
+        Janice Jasmin Jeanne Jennifer Jessica Joan Johanna Josefina Joyce Juana Judith Judy Julia Julie
+        Karen Karin Katarzyna Katharina Katherine Kathleen Kathryn Katja Katrin Kelly Kerstin Kimberly
+        Kristin Lara Latoya Laura Lauren Lea Léa Lena Leonie Leticia Linda Lisa Lori Lucia Lucía Lucie
+        Luisa Madison Magdalena Małgorzata Manon Manuela Margaret Margarita María Maria Marie Marina
+        Marion Marlene Marta Martha Martina Mary Mathilde Megan Melanie Melissa Mia Michelle Mónica
+        Monika Monique Nadine Nancy Natalia Natalie Nathalie Nicole Nina Nora Olga Olivia Pamela Patricia
+        Paula Petra Pilar Priya Rachel Raquel Rebecca Regina Renate Rocío Rosa Rosario Ruth Sabine Sabrina
+        Samantha Sandra Sara Sarah Sharon Shirley Silke Silvia Simone Sofia Sofía Sonia Sophia Sophie
+        Stefanie Stephanie Susan Susana Susanne Svenja Sylvie Tamara Tanja Teresa Theresa Tiffany Ulrike
+        Ursula Ute Valentina Valérie Vanessa Vera Verónica Véronique Victoria Virginie Waltraud Wendy
+        Ximena Yasmin Yolanda Yvonne Zoé""",
+    "latin male": """
+        Aaron Abdullah Adam Adrian Ahmed Alain Alan Albert Alberto Alejandro Alessandro Alexander
+        Alexandre Alfonso Alfred Ali Álvaro Amit Andreas Andrés Andrew Andrzej Ángel Anthony Antoine Antonio
+        Armin Arnaud Arthur Arturo Axel Ben Benjamin Benoît Bernard Bernd Björn Brandon Brian Bruce Bruno
+        Bryan Carl Carlos Cédric César Charles Chen Christian Christoph Christophe Christopher Claude
+        Connor Craig Cristian Damien Daniel David Deepak Dennis Didier Diego Dieter Dirk Dominik Donald
+        Douglas Dylan Eduardo Edward Edwin Emil Emilio Emmanuel Enrique Eric Erich Erik Ernst Ethan Étienne
+        Eugene Fabian Fabrice Felipe Felix Fernando Florian Francesco Francis Francisco Franck François
+        Frank Franz Fred Frédéric Friedrich Fritz Gabriel Gary George Georg Gerald Gerardo Gerhard Gilles
+        Giovanni Giuseppe Gonzalo Greg Gregory Guillaume Guillermo Günter Günther Gustav Hans Harald Harold
+        Harry Hassan Hector Héctor Heiko Heinrich Heinz Helmut Henri Henrik Henry Herbert Hermann Holger
+        Horst Howard Hugo Ian Ibrahim Ignacio Igor Ivan Jack Jacob Jacques Jaime Jakob James Jan Jason
+        Javier Jean Jeff Jeffrey Jens Jeremy Jérôme Jerry Jesse Jesús Jim Joachim Joe Joel Johannes John
+        Johnny Jonas Jonathan Jörg Jorge José Josef Joseph Joshua Juan Jules Julian Julien Julio Jürgen Justin
+        Kai Karl Keith Kenneth Kevin Klaus Konrad Krzysztof Kurt Kyle Larry Lars Laurent Lawrence Léo Leon
+        Logan Louis Luc Luca Lucas Ludwig Luis Lukas Lutz Manfred Manuel Marc Marcel Marco Marcus Mario
+        Mark Markus Martin Mateo Mathieu Matteo Matthew Matthias Maurice Max Maximilian Mehmet Michael
+        Michel Miguel Mike Mohamed Mohammed Moritz Muhammad Mustafa Nathan Nicholas Nicolas Niklas Noah
+        Norbert Oliver Olivier Omar Óscar Oskar Otto Pablo Pascal Patrick Paul Pedro Peter Philip Philipp
+        Philippe Pierre Piotr Rafael Rahul Rainer Ralf Ralph Ramón Raúl Raymond Rémi René Ricardo Richard
+        Robert Roberto Rodrigo Roger Roland Rolf Ronald Roy Rubén Rudolf Russell Ryan Salvador Sam Samuel
+        Santiago Scott Sean Sebastian Sébastien Sergio Simon Stefan Stephan Stéphane Stephen Steve Steven
+        Sven Terry Theodor Théo Thierry Thomas Thorsten Tim Timothy Tobias Tom Tomás Torsten Tyler Ulrich
+        Uwe Vicente Víctor Victor Vincent Volker Walter Werner Wilhelm William Wolfgang Xavier Yann Yusuf
+        Yves Zachary""",
+    "cyrillic female": """
+        Александра Алина Алла Анастасия Анна Валентина Валерия Вера Виктория Галина Дарья Екатерина Елена
+        Елизавета Жанна Зинаида Инна Ирина Кристина Ксения Лариса Лидия Людмила Маргарита Марина Мария
+        Надежда Наталия Наталья Нина Оксана Ольга Полина Раиса Светлана София Тамара Татьяна Юлия Яна""",
+    "cyrillic male": """
+        Александр Алексей Анатолий Андрей Антон Аркадий Артём Борис Вадим Валентин Валерий Василий Виктор
+        Виталий Владимир Владислав Вячеслав Геннадий Георгий Григорий Даниил Денис Дмитрий Евгений Егор
+        Иван Игорь Илья Кирилл Константин Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман Руслан
+        Семён Сергей Станислав Степан Тимур Фёдор Юрий Яков""",
 }
-TITLES = ("Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Señor Señora Sr Sra Don Doña "
-          "Господин Госпожа")
+_LIST_OF = {name: names.split() for names in FIRST_NAMES.values() for name in names.split()}
+TITLES = {*("Mr Mrs Ms Miss Dr Prof Professor Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Señorita "
+            "Sr Sra Srta Don Doña Господин Госпожа").split()}
+#: Words in lower case that may stand inside a name.
+PARTICLES = ("von van vom zu zum zur de der den dem del della di da do dos das du des la le las los ten "
+             "ter bin ibn al el")
+#: Words that begin a sentence or heading rather than go on with a name.
+NO_NAMES = {*("a an the and or but if in on at of for to from with by as is was are were has had he she it "
+              "they we you i this that these those there then when where who what how not no his her "
+              "its our your my der die das den dem des ein eine und oder aber wenn als auf mit von zu "
+              "im am er sie es wir ihr ich ist war hat nicht le les un une et ou mais si dans sur avec "
+              "pour par il elle ils elles nous vous je est ce cette los las una y o pero en con por "
+              "para ella ellos es este esta se и а но или в на с по он она они мы вы я это").split()}
+#: What comes right before somebody's name, in lower case.
+INTRODUCTIONS = ("my name is", "full name:", "mein name ist", "ich heiße", "vollständiger name:",
+                 "je m'appelle", "je m’appelle", "mon nom est", "nom complet :", "me llamo",
+                 "mi nombre es", "nombre completo:", "меня зовут")
 #: Letters that stand for each other.  Together with the digits they are all that changes.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáèéêëìíîïòóôöùúûü", "çñß",
            "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
@@ -47,7 +109,8 @@ SURNAME_ENDINGS = ("ова", "ева", "ина", "ская", "ов", "ев", "и
 #: Domains that nobody can own stay as they are.
 RESERVED_DOMAIN = re.compile(r"(?:^|\.)(?:example\.(?:com|net|org)|example|invalid|test)$", re.I)
 
-_NAME = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
+_CAPITALS = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+_NAME = rf"[{_CAPITALS}][^\W\d_]*(?:['’-][^\W\d_]+)*"
 _PATTERNS = [
     ("secret", re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])")),
     ("secret", re.compile(r"(?i:\b(?:token|secret|password|passwd|api_?key)\b\s*[=:]\s*[\"'])"
@@ -62,8 +125,10 @@ _PATTERNS = [
     ("phone", re.compile(r"(?<![\w.])\+(?!1\D)\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)")),
 ]
 _EMAIL = re.compile(r"[\w.+%-]+@(?:[\w-]+\.)+[^\W\d_]{2,}")
-_FULL_NAME = re.compile(rf"\b({'|'.join(TITLES.split())})\.?\s+({_NAME})(?:\s+({_NAME}))?"
-                        rf"|\b({'|'.join(' '.join(FIRST_NAMES.values()).split())})\s+({_NAME})")
+_CAPITALISED = re.compile(_NAME)
+_NEXT_NAME = re.compile(rf"(\.\s*|\s+)(?:(?:{'|'.join(PARTICLES.split())})\s+)*"
+                        rf"((?:[^\W\d_]{{1,3}}['’-])?{_NAME})")
+_INTRODUCTION = re.compile(rf"\b(?:{'|'.join(INTRODUCTIONS)})(?=\s)", re.I)
 _ROUNDS = 8
 
 
@@ -145,18 +210,23 @@ class Surrogates:
         if kind == "phone" and text.startswith("+"):
             code = re.match(r"\+(?:1|\d{1,2})", text)[0]
             return code + self.same_format(text[len(code):], kind + code)
-        if kind == "surname":
-            end = next((e for e in SURNAME_ENDINGS if text.lower().endswith(e)), "")
-            cut = len(text) - len(end)
-            return self.same_format(text[:cut], kind + end) + text[cut:]
-        if kind == "first name":
-            for group, names in FIRST_NAMES.items():
-                if text in names.split():
-                    names = names.split()
-                    return names[self.move(names.index(text), len(names), group)]
-            return self.same_format(text, kind)
+        if kind in ("first name", "surname"):
+            # A word has one surrogate, whatever its role and also within a double name.
+            return "-".join(map(self._name, text.split("-")))
         return self.same_format(text, kind, check_digit if kind == "card" else lambda text: None)
 
+    def _name(self, text: str) -> str:
+        names = _LIST_OF.get(text) or _LIST_OF.get(text.capitalize())
+        if names:
+            at = names.index(text if text in names else text.capitalize())
+            new = names[self.move(at, len(names), names[0])]
+            return new.upper() if text.isupper() else new
+        end = next((e for e in SURNAME_ENDINGS if text.lower().endswith(e)), "")
+        cut = len(text) - len(end)
+        # Listed names are the surrogates of listed names only.
+        return self.same_format(text[:cut], "surname" + end,
+                                lambda new: (new + end).capitalize() in _LIST_OF) + text[cut:]
+
 
 def _range(address: IPv4Address) -> tuple[bool, ...]:
     return (address.is_global, address.is_private, address.is_reserved, address.is_loopback,
@@ -169,18 +239,70 @@ def check_digit(number: str) -> bool:
     return sum(sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(digits)) % 10 == 0
 
 
+def _name_at(text: str, at: int, words: list[str]) -> tuple[list[str], int]:
+    """``words`` and the words of a name that follow at ``at``, and where they end.
+
+    A name goes on in the next line only as long as it has no surname.
+    """
+    last = words[-1] if words else ""
+    while found := _NEXT_NAME.match(text, at):
+        gap, word = found.groups()
+        if (word.lower() in NO_NAMES and text[found.end():found.end() + 1] != "."
+                or gap[0] == "." and len(last) > 1
+                or "\n" in gap and any(w not in _LIST_OF and len(w) > 1 for w in words)):
+            break
+        at, last = found.end(), word
+        if word in TITLES:
+            last = ""
+            continue
+        owner = word[-2:] in ("'s", "’s")
+        words.append(word[:-2] if owner else word)
+        if owner:
+            break
+    return words, at
+
+
+def _plain(text: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFKD", text.lower()) if c.isalpha())
+
+
 def _names(text: str) -> Iterator[tuple[int, int, str]]:
-    first_names = {*" ".join(FIRST_NAMES.values()).split()}
+    """Names after a title or an introduction, with a usual first name, or spelt in an address."""
+    names, last = [], 0
+    for found in _CAPITALISED.finditer(text):
+        word, start = found[0], found.start()
+        title = word in TITLES
+        if (start < last or not title and word not in _LIST_OF and word.split("-")[0] not in _LIST_OF
+                or start and (text[start - 1].isalnum() or text[start - 1] == "_")):
+            continue
+        words, end = _name_at(text, found.end(), [] if title else [word])
+        if len(words) > (not title):
+            names.append(words)
+            last = end
+    lower = text.lower()
+    if any(i in lower for i in INTRODUCTIONS):
+        names += [_name_at(text, found.end(), [])[0] for found in _INTRODUCTION.finditer(text)]
+    if "@" in text:
+        users = {_plain(m[0].partition("@")[0]) for m in _EMAIL.finditer(text)}
+        last = 0
+        for found in _CAPITALISED.finditer(text) if users else ():
+            if found.start() >= last and found[0].lower() not in NO_NAMES:
+                words, last = _name_at(text, found.end(), [found[0]])
+                first, surname = _plain(words[0]), _plain(words[-1])
+                if len(words) > 1 and len(surname) > 2 and first and any(
+                        surname in u and first[0] in u.replace(surname, "", 1) for u in users):
+                    names.append(words)
     parts: dict[str, str] = {}
-    for found in _FULL_NAME.finditer(text):
-        words = [w for w in found.group(2, 3, 4, 5) if w]
-        first = [w for w in words[:1] if w in first_names]
-        last = [w for w in words[len(first):] if w[0].isupper() and w[1:].islower()][:1]
-        if last and last != first and words[len(first)] == last[0]:
-            parts |= {last[0]: "surname"} | dict.fromkeys(first, "first name")
+    for words in names:
+        words = [w for w in words if len(w) > 1]  # initials say little and stand for much else
+        for i, word in enumerate(words):
+            kind = "first name" if i < len(words) - 1 or word in _LIST_OF else "surname"
+            for part in (word, *(p for p in word.split("-") if len(p) > 2 and p[0].isupper())):
+                parts.setdefault(part, kind)
     if parts:
         # A person is also meant where only a part of the name stands.
-        for found in re.finditer(rf"\b(?:{'|'.join(map(re.escape, parts))})\b", text):
+        longest = sorted(parts, key=len, reverse=True)
+        for found in re.finditer(rf"\b(?:{'|'.join(map(re.escape, longest))})\b", text):
             yield found.start(), found.end(), parts[found[0]]
 
 

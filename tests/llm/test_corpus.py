@@ -146,6 +146,25 @@ def test_surrogates_keep_entities_apart():
     assert surrogates.check_digit(next(n for (*_, k), n in zip(found, new) if k == "card"))
 
 
+@pytest.mark.parametrize("text, names", [  # made-up people
+    ("Dr. Kevin Miller came.\nThe rest left.", "Kevin Miller"),
+    ("Prof. Dr. Kayode Tunde Adeyemi's House", "Kayode Tunde Adeyemi"),
+    ("with Anna Müller-Schmidt, then Schmidt", "Anna Müller-Schmidt Schmidt"),
+    ("Mr O'Brien and Mr McDonald", "O'Brien McDonald"),
+    ("Anna Maria Schmidt or Ursula von der Heide", "Anna Maria Schmidt Ursula Heide"),
+    ("Mr J. Miller, Mr Thomas", "Miller Thomas"),
+    ("Kevin Miller met Brenda d'Angelo", "Kevin Miller Brenda d'Angelo"),
+    ("Hello, my name is Kayode Adeyemi.", "Kayode Adeyemi"),
+    ("Kayode Adeyemi <k.adeyemi@mail.example.com>", "Kayode Adeyemi"),
+    ("The Apache License and the GNU General Public License of New York", ""),
+])
+def test_whole_names_are_replaced(text, names):
+    made = surrogates.Surrogates(b"key")
+    found = [(text[a:b], kind) for a, b, kind in surrogates.entities(text) if kind != "email"]
+    assert [word for word, _ in found] == names.split()
+    assert all(made.of(kind, word) != word for word, kind in found)
+
+
 def test_surrogate_table(docs):
     out = surrogates.replace_personal_data(docs, "key")
     assert out.columns == [*docs.columns, "n_replaced"]
