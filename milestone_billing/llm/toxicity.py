@@ -41,9 +41,11 @@ IDENTITY_TERMS = {
     "ability": "blind deaf disabled autistic",
 }
 LABELLED_TEXTS = 20_000
-#: Word features of the model: each needs so many texts and so clear a signal; the clearest stay.
-LEAST_TEXTS, LEAST_SIGNAL, MOST_WORDS = 5, 4.0, 1000
+#: Word features of the model: each needs so many texts and so clear a signal.
+LEAST_TEXTS, LEAST_SIGNAL = 5, 4.0
 SWAP_PENALTY, SIZE_PENALTY, STEPS = 10.0, 1e-6, 500
+#: Texts with more features than this learn in smaller steps, as all their weights move at once.
+FULL_STEP_FEATURES = 100
 #: Lengths in bytes of the word beginnings that count as features besides the word.
 STEMS = (2, 3, 4, 5, 6)
 
@@ -104,6 +106,13 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(out, -500, 500)))
 
 
+def places_in(known: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Where the members of ``own`` lie in ``known``; both are in ascending order."""
+    at = np.searchsorted(known, own)
+    at = at[at < len(known)]
+    return at[known[at] == own[:len(at)]]
+
+
 def text_words(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
     """``(label, words)`` for rows of ``(label, text)``: the distinct hashes of each text.
 
@@ -116,7 +125,7 @@ def text_words(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
             for first, hashes, rows in word_hashes(batch.column(1)):
                 words = [np.unique(hashes[a:b]) for a, b in zip(rows, rows[1:])]
                 if known is not None:
-                    words = [np.flatnonzero(np.isin(known, own, assume_unique=True)) for own in words]
+                    words = [places_in(known, own) for own in words]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(words)), pa.array(
                         [w.astype(kind.to_pandas_dtype()) for w in words], pa.list_(kind))],
@@ -126,24 +135,35 @@ def text_words(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
     return texts.select("label", "text").mapInArrow(run, f"label int, words array<{size}>")
 
 
-def informative_words(texts: DataFrame, rate: float) -> np.ndarray:
+def informative_words(texts: DataFrame, rate: float) -> tuple[np.ndarray, np.ndarray]:
     """The hashes whose share of toxic texts differs from the overall ``rate`` beyond chance.
 
-    Mentions of groups are added where the texts hold any of their kind, so
-    that each can be compared with the others.
+    All of them, in ascending order, and for each the least hash that occurs in
+    the same texts, which stands for it in training.  Mentions of groups are
+    added where the texts hold any of their kind, so that each can be compared
+    with the others; they stand for themselves.
     """
     kinds = [_hashes_of(terms) for terms in IDENTITY_TERMS.values()]
-    mentions = [int(h) for kind in kinds for h in kind]
+    mentions = np.concatenate(kinds)
     chance = F.sqrt(F.col("seen") * rate * (1 - rate))
     signal = F.abs(F.col("toxic") - F.col("seen") * rate) / chance
-    counts = (text_words(texts).select("label", F.explode("words").alias("word"))
-              .groupBy("word").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic")))
-    mentioned = F.col("word").isin(mentions)
+    counts = (text_words(texts)
+              .select("label", F.xxhash64("words").alias("text"), F.explode("words").alias("word"))
+              .groupBy("word").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"),
+                                   F.bit_xor("text").alias("texts")))
+    mentioned = F.col("word").isin(mentions.tolist())
     rows = (counts.where((signal >= LEAST_SIGNAL) & (F.col("seen") >= LEAST_TEXTS) | mentioned)
-            .orderBy(mentioned.desc(), signal.desc(), "word").limit(MOST_WORDS)
-            .select("word").collect())
-    found = np.array([r["word"] for r in rows], dtype=np.int64)
-    return np.unique(np.concatenate([found, *(k for k in kinds if np.isin(k, found).any())]))
+            .select("word", "texts").toArrow())  # bounded by the sample of texts
+    found, texts_of = (rows.column(c).to_numpy() for c in ("word", "texts"))
+    order = np.lexsort((found, texts_of))
+    found, texts_of = found[order], texts_of[order]
+    first = np.searchsorted(texts_of, texts_of)
+    stands = np.where(np.isin(found, mentions) | np.isin(found[first], mentions), found, found[first])
+    added = np.setdiff1d(np.concatenate([found[:0], *(k for k in kinds if np.isin(k, found).any())]),
+                         found)
+    words, stands = np.append(found, added), np.append(stands, added)
+    order = np.argsort(words)
+    return words[order], stands[order]
 
 
 def fit(labels: np.ndarray, at: np.ndarray, number: np.ndarray, known: np.ndarray,
@@ -176,6 +196,7 @@ def fit(labels: np.ndarray, at: np.ndarray, number: np.ndarray, known: np.ndarra
     share = np.array([t[1] for t in takes]) / len(labels)
     add = np.array(adds, dtype=np.int64)
 
+    pace = 0.1 * min(1.0, FULL_STEP_FEATURES / max(1, np.max(number)))
     weights, bias = np.zeros(len(known)), none.bias
     slope, square = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
     for step in range(1, STEPS + 1):  # Adam, full batch
@@ -188,7 +209,7 @@ def fit(labels: np.ndarray, at: np.ndarray, number: np.ndarray, known: np.ndarra
                                                                             len(known))
         slope = 0.9 * slope + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
-        move = 0.1 * slope / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
+        move = pace * slope / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
         weights, bias = weights - move[:-1], bias - move[-1]
     return Model(known, weights, float(bias))
 
@@ -211,11 +232,17 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     texts = texts.groupBy(F.xxhash64("text")).agg(F.max("label").alias("label"),
                                                   F.first("text").alias("text"))
     rate = texts.agg(F.avg("label")).first()[0] or 0.0
-    known = informative_words(texts, rate) if 0 < rate < 1 else np.zeros(0, dtype=np.int64)
+    none = np.zeros(0, dtype=np.int64)
+    found, stands = informative_words(texts, rate) if 0 < rate < 1 else (none, none)
+    known, group, size = np.unique(stands, return_inverse=True, return_counts=True)
     rows = text_words(texts, known).toArrow().combine_chunks()
     words = rows.column("words").combine_chunks()
-    return fit(rows.column("label").to_numpy(), words.flatten().to_numpy(),
-               np.diff(words.offsets.to_numpy()), known)
+    model = fit(rows.column("label").to_numpy(), words.flatten().to_numpy(),
+                np.diff(words.offsets.to_numpy()), known)
+    if not len(model.words):
+        return model
+    # Hashes that occur in the same texts share one weight.
+    return Model(found, (model.weights / size)[group], model.bias)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

@@ -217,6 +217,20 @@ def test_toxicity_ignores_mentions(spark):
     assert len(toxicity.score(docs, empty).collect()) == 200
 
 
+def test_toxicity_learns_rare_insults_beside_near_copies(spark):
+    # Made-up texts and insults: half are near copies of one long text, each insult is in a few.
+    long = [a + b + c for a in "bcdfgklmnp" for b in "aeiou" for c in "bdfgklmnprstvw"]
+    insults = [f"{a}{b}rk" for a in "jqxz" for b in "aeiou"]
+    rows = [(i, " ".join(w for k, w in enumerate(long) if (k * 7 + i) % 97), 0) if i % 2 else
+            (i, f"{prose(i, 20)} {insults[i // 8 % 20] if i % 8 == 0 else ''}", int(i % 8 == 0))
+            for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    plain = prose(5000, 20)
+    scores = model.scores(pa.array([*(f"{plain} {w}" for w in insults), plain, rows[1][1]]))
+    assert min(scores[:-2]) >= 0.5 > max(scores[-2:])
+
+
 def test_scores_are_probabilities(docs, spark):
     out = scoring.score_texts(docs, F.col("doc_id") % 2 == 0).collect()
     assert len(out) == docs.count() and all(r.score < 0 and r.base_score < 0 for r in out)
