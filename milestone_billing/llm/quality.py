@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from milestone_billing.llm.arrays import (byte_values, covered, mix, run_starts, span_hashes,
                                           text_parts, word_spans)
-from milestone_billing.llm.store import table
+from milestone_billing.llm.store import stored, table
 
 COMMON_WORDS = 50
-#: A language has a reference if one in so many documents is in it, which bounds their number.
-LEAST_LANGUAGE_SHARE = 1000
+#: A language has a reference of its own from so many documents on, however large the others are.
+LEAST_DOCUMENTS = 20
+#: Texts of other languages, or of none, are compared with so many of the most common languages.
+COMMON_LANGUAGES = 10
 #: A comparison of ``n`` characters or words allows a distance of the first figure plus the
 #: second over the root of ``n``, for chance, and needs an ``n`` of the third at least.
 CLASS_LIMIT = (0.17, 1.6, 300)
@@ -122,14 +124,16 @@ def allowed(limit: tuple[float, float, int], n: np.ndarray) -> np.ndarray:
 
 def language_references(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
                         ) -> DataFrame:
-    """``(lang, classes, words, word_shares)`` of every language with enough documents.
+    """``(lang, docs, classes, words, word_shares)`` of every language with enough documents.
+
+    The row with a NULL ``lang`` is the reference over all documents.
 
     ``words`` are the hashes of the most common words, in ascending order, and
     ``word_shares`` their shares of all words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch.column(0).dictionary_encode()
+            langs = batch.column(0).dictionary_encode(null_encoding="encode")
             lang = langs.indices.to_numpy(zero_copy_only=False)
             words, of, classes = [], [], np.zeros((len(langs.dictionary), len(CLASSES) + 1), int)
             for first, data, offsets in text_parts(batch.column(1)):
@@ -148,28 +152,30 @@ def language_references(docs: DataFrame, lang_col: str = "lang", text_col: str =
                      pa.array(np.concatenate([docs_and_classes, n]))],
                     ["lang", "is_word", "key", "n"])
 
-    texts = docs.where(F.col(f"`{lang_col}`").isNotNull()).select(
+    texts = docs.select(
         F.col(f"`{lang_col}`").cast("string").alias("lang"), F.col(f"`{text_col}`"))
-    counts = (texts.mapInArrow(run, "lang string, is_word boolean, key bigint, n bigint")
-              .groupBy("lang", "is_word", "key").agg(F.sum("n").alias("n")))
+    # Stored, as each use would count the words of all texts again.
+    found = stored(texts.mapInArrow(run, "lang string, is_word boolean, key bigint, n bigint")
+                   .groupBy("lang", "is_word", "key").agg(F.sum("n").alias("n")), "word_counts")
+    counts = (found.where("lang IS NOT NULL")
+              .unionByName(found.groupBy("is_word", "key").agg(F.sum("n").alias("n"))
+                           .withColumn("lang", F.lit(None).cast("string"))))
     by_count = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "key")
     # All other counts but the common words are few for a language; the total of words is summed.
     ranked = counts.withColumn("rank", F.row_number().over(by_count)).where(
         f"rank <= {max(COMMON_WORDS, len(CLASSES) + 2)}")
-    totals = counts.where("is_word").groupBy("lang").agg(F.sum("n").alias("total"))
+    totals = counts.where("is_word").groupBy("lang").agg(F.sum("n").alias("total")
+                                                          ).withColumnRenamed("lang", "of")
     pairs = F.array_sort(F.collect_list(F.when(F.col("is_word") & (F.col("rank") <= COMMON_WORDS),
                                                F.struct("key", "n"))))
     others = F.array_sort(F.collect_list(F.when(~F.col("is_word"), F.struct("key", "n"))))
     grouped = ranked.groupBy("lang").agg(pairs.alias("pairs"), others.alias("others"))
-    langs = grouped.join(totals, "lang", "left").select(
+    langs = grouped.join(totals, F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "lang", F.col("others")[0]["n"].alias("docs"),
         F.transform(F.slice("others", 2, len(CLASSES) + 1), lambda x: x["n"].cast("double"))
         .alias("classes"), F.transform("pairs", lambda x: x["key"]).alias("words"),
         F.transform("pairs", lambda x: x["n"] / F.col("total")).alias("word_shares"))
-    all_docs = langs.agg(F.sum("docs").alias("all_docs"))
-    return (langs.join(F.broadcast(all_docs))
-            .where(F.col("docs") * LEAST_LANGUAGE_SHARE >= F.col("all_docs"))
-            .drop("docs", "all_docs"))
+    return langs.where(F.col("lang").isNull() | (F.col("docs") >= LEAST_DOCUMENTS))
 
 
 def rate(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text"
@@ -180,32 +186,37 @@ def rate(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_c
     ``n_dup_lines`` and ``n_repeat_words``, then ``base_failed`` (too few words
     or too many repeated ones), ``kept``, ``class_distance`` and
     ``word_distance``.  The distances are NULL for texts below the least
-    length and where the language is NULL or too rare for a reference; such
-    texts are judged by the counts alone.  A NULL text is an empty one, and
-    repeated rows are each rated.
+    length, which are judged by the counts alone.  Where the language is NULL
+    or has too few documents, they are the least ones from the common languages
+    and from all documents together.  A NULL text is an empty one, and repeated
+    rows are each rated.
     """
-    # At most LEAST_LANGUAGE_SHARE languages have a reference.
+    # About a kilobyte for each language.
+    rows = sorted(language_references(docs, lang_col, text_col).collect(),
+                  key=lambda r: (r["lang"] is not None, -r["docs"], r["lang"]))
     references = {r["lang"]: (np.array(r["classes"]), np.array(r["words"], dtype=np.int64),
                               np.append(r["word_shares"], max(0.0, 1 - sum(r["word_shares"]))))
-                  for r in language_references(docs, lang_col, text_col).collect()}
+                  for r in rows}
+    common = [*references.values()][:COMMON_LANGUAGES + 1]  # the one over all documents is first
 
     def compare(part: Part, classes: np.ndarray, langs: list[str | None]) -> np.ndarray:
         out = np.full((2, len(langs)), np.nan)
         n_chars, n_words = classes.sum(axis=1), np.diff(part.rows)
-        for lang in {*langs} & {*references}:
-            known_classes, words, shares = references[lang]
+        hashes = part.words.view(np.int64)
+        langs = [x if x in references else None for x in langs]
+        for lang in {*langs}:
             rows = np.flatnonzero(np.array([x == lang for x in langs]))
             long = rows[n_chars[rows] >= CLASS_LIMIT[2]]
-            out[0, long] = distance(classes[long], known_classes[None, :])
-            long = rows[n_words[rows] >= WORD_LIMIT[2]]
-            if not len(long):
-                continue
-            hashes = part.words.view(np.int64)
-            at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-            kind = np.where(words[at] == hashes, at, len(words))
-            counts = np.bincount(part.row_of_word * len(shares) + kind,
-                                 minlength=len(langs) * len(shares)).reshape(len(langs), -1)
-            out[1, long] = distance(counts[long], shares[None, :])
+            wordy = rows[n_words[rows] >= WORD_LIMIT[2]]
+            for known_classes, words, shares in common if lang is None else [references[lang]]:
+                out[0, long] = np.fmin(out[0, long], distance(classes[long], known_classes[None, :]))
+                if not len(wordy):
+                    continue
+                at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+                kind = np.where(words[at] == hashes, at, len(words))
+                counts = np.bincount(part.row_of_word * len(shares) + kind,
+                                     minlength=len(langs) * len(shares)).reshape(len(langs), -1)
+                out[1, wordy] = np.fmin(out[1, wordy], distance(counts[wordy], shares[None, :]))
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

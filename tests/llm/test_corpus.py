@@ -246,6 +246,16 @@ def test_quality(docs):
     assert rated[8].n_repeat_words == 300 and rated[8].base_failed and rated[0].kept
 
 
+def test_quality_of_texts_without_a_known_language(spark):
+    # Made-up texts, and junk that repeats nothing.
+    junk = " ".join(f"#{i}$%&*|<>{i * 7}" for i in range(60))
+    rows = [(i, prose(i, 150), "en") for i in range(60)]
+    rows += [(60, junk, None), (61, junk + " #", "xx"), (62, prose(62, 150), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in quality.rate(docs).collect()}
+    assert not kept[60] and not kept[61] and kept[62] and kept[0]
+
+
 def test_urls(spark):
     pages = spark.createDataFrame([
         (1, "https://Blog.Example.net/en/a?x"), (2, "http://example.net/de"), (3, None), (4, "nowhere"),
