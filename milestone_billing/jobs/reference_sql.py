@@ -79,7 +79,7 @@ LEDGER_CTE = """ledger AS (
   FROM milestones m
   LEFT JOIN sales s ON s.id = m.sale_line_db_id
   LEFT JOIN lines l ON l.first_sale_line_id = m.sale_line_db_id
-  LEFT JOIN moves_c mv ON mv.id = l.move_db_id)"""
+  LEFT JOIN moves_c mv ON mv.id = l.move_db_id AND mv.move_type IN ('out_invoice', 'out_refund'))"""
 
 
 def backlog_ctes(cutoff: str = DEFAULT_CUTOFF, as_of: str = DEFAULT_AS_OF,

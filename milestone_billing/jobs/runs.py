@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from milestone_billing.jobs import DEFAULT_AS_OF, DEFAULT_CUTOFF, DEFAULT_ROLES
 from milestone_billing.plans.inputs import Exports
-from milestone_billing.plans.runs import (OUTPUTS, daily_run, read_outbox, write_outbox,
-                                          write_report)
+from milestone_billing.plans.runs import (OUTPUTS, daily_run, outbox_rows, read_outbox,
+                                          report_rows, write_outbox, write_report)
 from milestone_billing.sinks.partitions import read_partition
 from milestone_billing.session import work_dir
 from milestone_billing.sources.exports import export_path
@@ -62,15 +62,17 @@ def resume_billing_run(spark: SparkSession, export_dir: str, cutoff: str = DEFAU
 
 
 def reminder_delivery_log(spark: SparkSession, export_dir: str, cutoff: str = DEFAULT_CUTOFF,
-                          as_of: str = DEFAULT_AS_OF, min_failures: int = 2,
-                          root: str | None = None) -> DataFrame:
+                          as_of: str = DEFAULT_AS_OF, min_failures: int = 2) -> DataFrame:
     """Reminders of ``as_of`` that never arrived or failed repeatedly, without their webhooks.
 
     ``reminder_deliveries`` has one row per attempt, by analysis date and
-    project name; a status from 200 to 299 means delivered.
+    project name; a status from 200 to 299 means delivered.  The reminders are
+    worked out anew from the exports; the written outbox is neither read nor
+    changed.
     """
-    sent = reminder_outbox_write(spark, export_dir, cutoff, as_of, root=root).select(
-        "message_id", "as_of", "project_name")
+    exports = Exports(spark, export_dir)
+    sent = outbox_rows(exports, report_rows(exports, cutoff, as_of), as_of, None).select(
+        "message_id", F.lit(str(as_of)).cast("date").alias("as_of"), "project_name")
     delivered = F.col("status").between(200, 299)
     attempts = (spark.read.parquet(export_path(export_dir, "reminder_deliveries"))
                 .where(F.col("as_of") == F.lit(str(as_of)).cast("date"))

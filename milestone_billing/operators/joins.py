@@ -45,9 +45,9 @@ def attach_sale_lines(milestones: DataFrame, sale_lines: DataFrame) -> DataFrame
     return left_lookup(milestones, sale_lines, "sale_line_db_id", "sale_line_db_id")
 
 
-def attach_invoice_rate(lines: DataFrame, moves: DataFrame) -> DataFrame:
-    """Invoice lines with the exchange rate of their move (NULL if none)."""
-    rates = moves.select(F.col("id").alias("__move_id"), "currency_rate")
+def attach_invoice_rate(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Invoice lines with the exchange rate of their invoice (NULL if none)."""
+    rates = invoices.select(F.col("id").alias("__move_id"), "currency_rate")
     return left_lookup(lines, rates, "move_db_id", "__move_id")
 
 

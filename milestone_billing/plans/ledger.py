@@ -9,8 +9,8 @@ from milestone_billing.functions.measures import month_label
 from milestone_billing.operators.aggregates import credited_totals
 from milestone_billing.operators.joins import (attach_invoice_lines, attach_invoice_rate,
                                                attach_sale_lines)
-from milestone_billing.operators.scans import (scan_invoice_lines, scan_milestones,
-                                               scan_sale_lines)
+from milestone_billing.operators.scans import (scan_customer_invoices, scan_invoice_lines,
+                                               scan_milestones, scan_sale_lines)
 from milestone_billing.plans.inputs import Exports
 
 LEDGER_COLUMNS = ["sale_line_db_id", "id", "name", "date_from", "date_to", "project_db_id",
@@ -26,7 +26,8 @@ def milestone_ledger(tasks: DataFrame, sale_lines: DataFrame, moves: DataFrame |
     An invoice line is credited in full to the first sale line it names, and
     to every milestone pointing to that sale line.  A milestone with no
     credited line gives one row with NULL invoice columns.  ``moves`` only
-    supplies the exchange rate; pass None to skip that join (NULL rate).
+    supplies the exchange rate, which customer invoices and refunds have and
+    other moves lack; pass None to skip that join (NULL rate).
     """
     milestones = scan_milestones(tasks)
     priced = attach_sale_lines(milestones, scan_sale_lines(sale_lines))
@@ -34,7 +35,7 @@ def milestone_ledger(tasks: DataFrame, sale_lines: DataFrame, moves: DataFrame |
     if moves is None:
         lines = lines.withColumn("currency_rate", F.lit(None).cast("double"))
     else:
-        lines = attach_invoice_rate(lines, moves)
+        lines = attach_invoice_rate(lines, scan_customer_invoices(moves))
     ledger = attach_invoice_lines(priced, lines.drop("line_id", "move_db_id"))
     return ledger.select(
         "sale_line_db_id", "id", "name", "date_from", "date_to", "project_db_id",

@@ -40,6 +40,9 @@ def test_ledger_grain(spark, scratch):
     assert uninvoiced.invoice_amount is None and uninvoiced.date_from.isoformat() == "1900-01-01"
     no_move = ledger.where("id = 16").collect()[0]
     assert no_move.currency_rate is None and no_move.invoice_currency_name is None
+    # Line 33 lies on a customer invoice, line 34 on an accounting entry, which has no rate.
+    rates = {float(r.invoice_amount): r.currency_rate for r in ledger.where("id = 3").collect()}
+    assert rates == {100.0: 900.0, 150.0: None}
 
 
 def test_outbox(spark, scratch):

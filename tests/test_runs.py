@@ -87,8 +87,7 @@ def test_outputs_depend_only_on_their_own_inputs(spark, scratch, small_dir):
     assert expected[folder, CUTOFF] and not expected[folder, "2030-01-01"]
     daily_billing_run(spark, folder, cutoff=CUTOFF, as_of=AS_OF, root=root)
     for (source, cutoff), rows in expected.items():
-        for write in (reminder_delivery_log, reminder_outbox_write,
-                                         resume_billing_run):
+        for write in (reminder_outbox_write, resume_billing_run):
             got = write(spark, source, cutoff=cutoff, as_of=AS_OF, root=root)
             assert _rows(got) == rows, (source, cutoff, write)
 
@@ -130,7 +129,10 @@ def test_delivery_log_lists_what_needs_follow_up(spark, scratch):
     spark.createDataFrame(rows, "attempt_id long, as_of date, project_name string, "
                           "attempted_at timestamp, status long").write.parquet(
         f"{folder}/reminder_deliveries.parquet")
-    log = reminder_delivery_log(spark, folder, cutoff=CUTOFF, as_of=AS_OF, root=scratch)
+    before = _rows(read_outbox(spark, scratch, AS_OF))
+    assert reminder_delivery_log(spark, folder, cutoff="2030-01-01", as_of=AS_OF).count() == 0
+    log = reminder_delivery_log(spark, folder, cutoff=CUTOFF, as_of=AS_OF)
+    assert _rows(read_outbox(spark, scratch, AS_OF)) == before
     assert "webhook" not in log.columns
     got = {r.project_name: (r.state, r.attempts, r.failures, r.last_status) for r in log.collect()}
     assert got == {names[0]: ("delivered", 3, 2, 204), names[1]: ("failed", 1, 1, 404),
