@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from milestone_billing.llm.arrays import (byte_values, span_hashes, text_parts, word_spans)
 from milestone_billing.llm.store import table
@@ -147,8 +148,9 @@ def informative_words(texts: DataFrame, rate: float) -> tuple[np.ndarray, np.nda
     mentions = np.concatenate(kinds)
     chance = F.sqrt(F.col("seen") * rate * (1 - rate))
     signal = F.abs(F.col("toxic") - F.col("seen") * rate) / chance
-    counts = (text_words(texts)
-              .select("label", F.xxhash64("words").alias("text"), F.explode("words").alias("word"))
+    # A text's words are hashed before they are dealt out, so once and not once for each word.
+    counts = (text_words(texts).withColumn("text", F.xxhash64("words"))
+              .select("label", "text", F.explode("words").alias("word"))
               .groupBy("word").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"),
                                    F.bit_xor("text").alias("texts")))
     mentioned = F.col("word").isin(mentions.tolist())
@@ -252,19 +254,19 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     Repeated rows get equal scores.  Columns of ``docs`` named like the two
     results are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("score", "predicted")]
+    place = docs.columns.index(text_col)
+    kept = [i for i, c in enumerate(docs.columns) if c not in ("score", "predicted")]
+    schema = T.StructType([*(docs.schema[i] for i in kept), T.StructField("score", T.DoubleType()),
+                           T.StructField("predicted", T.IntegerType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.scores(batch.column(batch.num_columns - 1))
+            scores = model.scores(batch.column(place))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(scores), pa.array((scores >= 0.5).astype("int32"))],
-                [*kept, "score", "predicted"])
+                [*(batch.column(i) for i in kept), pa.array(scores),
+                 pa.array((scores >= 0.5).astype("int32"))], schema.names)
 
-    rows = docs.select(*(F.col(f"`{c}`") for c in kept))
-    schema = rows.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema
-    return rows.select("*", F.col(f"`{text_col}`").cast("string").alias("text to score")
-                       ).mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)
 
 
 def held_out(id_col: str = "doc_id", folds: int = 5):
@@ -283,6 +285,10 @@ def toxic_documents(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier fitted on ``labels`` does not call toxic."""
-    scored = score(docs.withColumn("all columns", F.struct(*(F.col(f"`{c}`") for c in docs.columns)))
-                   .select("all columns", "text"), train(docs, labels))
-    return scored.where("predicted = 0").select("`all columns`.*")
+    model, place = train(docs, labels), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(batch.column(place)) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
