@@ -2,7 +2,7 @@
 
 The texts of a batch lie in one byte buffer.  Working on that buffer with
 numpy finds words and hashes every window of a text in a few passes, with no
-Python code per word.  Buffers are handled in parts of about a megabyte, so
+Python code per word.  Buffers are handled in parts of a quarter of a megabyte, so
 the memory of a task depends on the longest text and not on the batch.
 """
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 #: The bytes that separate words: blank, tab, line feed, vertical tab, form feed, return.
 SPACES = b" \t\n\x0b\x0c\r"
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
