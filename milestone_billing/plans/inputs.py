@@ -26,10 +26,9 @@ class Exports:
     spark: SparkSession
     export_dir: str
     known_at: str | dt.datetime | None = None
-    fmt: str = "parquet"
 
     def raw(self, table: str) -> DataFrame:
-        return read_export(self.spark, self.export_dir, table, self.known_at, self.fmt)
+        return read_export(self.spark, self.export_dir, table, self.known_at)
 
     def decoded(self, table: str) -> DataFrame:
         """All versions, decoded leniently: malformed values become NULL."""

@@ -1,8 +1,8 @@
 """Read the raw ERP exports with their declared schemas.
 
 An export folder holds one dataset per table, ``<folder>/<table>.parquet``
-(a file or a folder of part files).  JSON Lines exports, in which relations
-are mixed-type arrays, are read as text fields under the same schema.
+(a file or a folder of part files).  ``milestone_billing.sources.text_exports``
+reads exports that arrive as JSON text.
 """
 
 from __future__ import annotations
@@ -21,27 +21,22 @@ def export_path(export_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{export_dir.rstrip('/')}/{table}.{suffix}"
 
 
-def read_records(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_records(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one raw export at ``path`` with the table's declared schema."""
-    schema = RAW_SCHEMAS[table]
-    if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    if fmt == "json":
-        return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-    raise ValueError(f"unsupported export format: {fmt}")
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
 
 
-def read_export(spark: SparkSession, export_dir: str, table: str,
-                known_at: str | dt.datetime | None = None, fmt: str = "parquet") -> DataFrame:
-    """Raw rows of one table from an export folder.
+def known_by(rows: DataFrame, known_at: str | dt.datetime | None) -> DataFrame:
+    """The versions written at or before ``known_at``; the filter reaches the Parquet scan."""
+    if known_at is None:
+        return rows
+    return rows.where(F.col("write_date") <= F.lit(str(known_at)).cast(T.TimestampType()))
 
-    With ``known_at``, only versions written at or before that moment are
-    kept; the filter reaches the Parquet scan as a pushed predicate.
-    """
-    df = read_records(spark, export_path(export_dir, table, fmt), table, fmt)
-    if known_at is not None:
-        df = df.where(F.col("write_date") <= F.lit(str(known_at)).cast(T.TimestampType()))
-    return df
+
+def read_export(spark: SparkSession, export_dir: str, table: str,
+                known_at: str | dt.datetime | None = None) -> DataFrame:
+    """Raw rows of one table from an export folder, as known at a moment if one is given."""
+    return known_by(read_records(spark, export_path(export_dir, table), table), known_at)
 
 
 def read_routes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
