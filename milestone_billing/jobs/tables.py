@@ -9,19 +9,15 @@ from milestone_billing.functions.decode import strip_unicode
 from milestone_billing.jobs.reference_sql import (DECODED_MOVE_LINES, DECODED_MOVES,
                                                   DECODED_ORDER_LINES, DECODED_TASKS, LATEST,
                                                   LATEST_ROUTES_CTE, STRIP_CHARS, with_ctes)
+from milestone_billing.jobs.streams import merged_versions
 from milestone_billing.operators.aggregates import latest_routes as latest_routes_op
 from milestone_billing.operators.ingest import quarantined_rows, valid_rows
 from milestone_billing.operators.quality import duplicate_versions, export_quality
-from milestone_billing.operators.versions import latest_versions
 from milestone_billing.plans.inputs import Exports
 from milestone_billing.schemas import VERSIONED_TABLES
 from milestone_billing.session import work_dir
 
 
-def _ingest(spark: SparkSession, export_dir: str, table: str) -> DataFrame:
-    return valid_rows(Exports(spark, export_dir).raw(table), table)
-
-
 def write_ingested(spark: SparkSession, export_dir: str, table: str,
                    root: str | None = None) -> DataFrame:
     """Write the typed rows of one export and its quarantine; return the typed rows.
@@ -64,28 +60,24 @@ def ingest_webhook_routes(spark: SparkSession, export_dir: str,
     return write_ingested(spark, export_dir, "webhook_routes", root)
 
 
-def _current(spark: SparkSession, export_dir: str, table: str) -> DataFrame:
-    return latest_versions(_ingest(spark, export_dir, table))
-
-
-def current_project_tasks(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The latest version of each task."""
-    return _current(spark, export_dir, "project_tasks")
+def current_project_tasks(spark: SparkSession, export_dir: str, root: str | None = None) -> DataFrame:
+    """The latest version of each task, merged into a table that only grows by new files."""
+    return merged_versions(spark, export_dir, "project_tasks", root).versions("latest_valid")
 
 
-def current_order_lines(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The latest version of each sale line."""
-    return _current(spark, export_dir, "order_lines")
+def current_order_lines(spark: SparkSession, export_dir: str, root: str | None = None) -> DataFrame:
+    """The latest version of each sale line, merged likewise."""
+    return merged_versions(spark, export_dir, "order_lines", root).versions("latest_valid")
 
 
-def current_moves(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The latest version of each move header."""
-    return _current(spark, export_dir, "moves")
+def current_moves(spark: SparkSession, export_dir: str, root: str | None = None) -> DataFrame:
+    """The latest version of each move header, merged likewise."""
+    return merged_versions(spark, export_dir, "moves", root).versions("latest_valid")
 
 
-def current_move_lines(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The latest version of each accounting line."""
-    return _current(spark, export_dir, "move_lines")
+def current_move_lines(spark: SparkSession, export_dir: str, root: str | None = None) -> DataFrame:
+    """The latest version of each accounting line, merged likewise."""
+    return merged_versions(spark, export_dir, "move_lines", root).versions("latest_valid")
 
 
 def export_quality_summary(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -32,6 +32,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in a folder; none if it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def single_file_state(spark: SparkSession, path: str) -> str:
+    """Size and time of the file at ``path``; empty text for a folder or nothing."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isFile():
+        return ""
+    status = fs.getFileStatus(hpath)
+    return f"{status.getLen()} {status.getModificationTime()}"
+
+
 def input_state(spark: SparkSession, paths: list[str]) -> str:
     """Names, sizes and times of all files below ``paths``, as one text."""
     found = []

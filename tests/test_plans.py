@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from milestone_billing.jobs import audits, core, reports, tables
+from milestone_billing.plans.inputs import Exports
 
 
 def _plan(df) -> str:
@@ -35,7 +36,7 @@ def test_no_python_or_cartesian(spark, small_dir, query):
 
 
 def test_version_cut_limits_before_shuffle(spark, small_dir):
-    plan = _plan(tables.current_move_lines(spark, small_dir))
+    plan = _plan(Exports(spark, small_dir).current("move_lines"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
