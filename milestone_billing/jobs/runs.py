@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milestone_billing.jobs import DEFAULT_AS_OF, DEFAULT_CUTOFF, DEFAULT_ROLES
+from milestone_billing.jobs.reference_sql import (CURRENT_CTES, LEDGER_CTE, MESSAGE_EXPR,
+                                                  backlog_ctes, with_ctes)
+from milestone_billing.operators.positions import with_position
+from milestone_billing.plans.backlog import URGENCY_ORDER
 from milestone_billing.plans.inputs import Exports
 from milestone_billing.plans.runs import (OUTPUTS, daily_run, outbox_rows, read_outbox,
                                           report_rows, write_outbox, write_report)
-from milestone_billing.sinks.partitions import read_partition
+from milestone_billing.sinks.partitions import (read_csv_partition, read_partition,
+                                                write_csv_partition)
 from milestone_billing.session import work_dir
 from milestone_billing.sources.exports import export_path
 
@@ -27,6 +32,19 @@ def billing_report_export(spark: SparkSession, export_dir: str, cutoff: str = DE
     return read_partition(spark, f"{root}/report", as_of)
 
 
+def spreadsheet_report_export(spark: SparkSession, export_dir: str, cutoff: str = DEFAULT_CUTOFF,
+                              as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Write the backlog report of ``as_of`` as text for spreadsheets, most urgent rows first.
+
+    Returns what a reader of the files gets.  A large report has several files,
+    each with a header, whose names sort in the order of the report.
+    """
+    root = billing_root(spark, root)
+    report = with_position(report_rows(Exports(spark, export_dir), cutoff, as_of), URGENCY_ORDER)
+    write_csv_partition(report, f"{root}/report_text", as_of)
+    return read_csv_partition(spark, f"{root}/report_text", as_of, report.schema)
+
+
 def reminder_outbox_write(spark: SparkSession, export_dir: str, cutoff: str = DEFAULT_CUTOFF,
                           as_of: str = DEFAULT_AS_OF, roles: dict | None = None,
                           root: str | None = None) -> DataFrame:
@@ -61,6 +79,23 @@ def resume_billing_run(spark: SparkSession, export_dir: str, cutoff: str = DEFAU
     return read_outbox(spark, root, as_of).where(F.col("as_of").isNotNull())
 
 
+def reminder_send_queue(spark: SparkSession, export_dir: str, cutoff: str = DEFAULT_CUTOFF,
+                        as_of: str = DEFAULT_AS_OF, roles: dict | None = None) -> DataFrame:
+    """The reminders of ``as_of`` that were not delivered yet, most urgent project first.
+
+    A sender that takes its messages from here can be run again at any time: a
+    reminder leaves the queue once an attempt was answered with a status from
+    200 to 299.  The outbox is worked out anew and not written.
+    """
+    exports = Exports(spark, export_dir)
+    outbox = outbox_rows(exports, report_rows(exports, cutoff, as_of), as_of,
+                         DEFAULT_ROLES if roles is None else roles)
+    delivered = spark.read.parquet(export_path(export_dir, "reminder_deliveries")).where(
+        (F.col("as_of") == F.lit(str(as_of)).cast("date")) & F.col("status").between(200, 299))
+    return with_position(outbox.join(delivered, "project_name", "left_anti"),
+                         ["min_days", "project_name"])
+
+
 def reminder_delivery_log(spark: SparkSession, export_dir: str, cutoff: str = DEFAULT_CUTOFF,
                           as_of: str = DEFAULT_AS_OF, min_failures: int = 2) -> DataFrame:
     """Reminders of ``as_of`` that never arrived or failed repeatedly, without their webhooks.
@@ -87,3 +122,8 @@ def reminder_delivery_log(spark: SparkSession, export_dir: str, cutoff: str = DE
             .where(F.col("delivered_at").isNull() | (F.col("failures") >= min_failures))
             .select("message_id", "as_of", "project_name", state.alias("state"), "attempts",
                     "failures", "last_status", "delivered_at"))
+
+
+SPREADSHEET_REPORT_EXPORT_SQL = with_ctes(CURRENT_CTES, LEDGER_CTE, backlog_ctes()) + f"""
+SELECT row_number() OVER (ORDER BY {', '.join(URGENCY_ORDER)}) AS position, *,
+  {MESSAGE_EXPR} AS message FROM backlog"""

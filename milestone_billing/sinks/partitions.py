@@ -86,6 +86,30 @@ def write_partition(df: DataFrame, table_path: str, as_of: str | dt.date,
     return path
 
 
+#: Every value is quoted, so that white space, line breaks and empty text survive.  A reader would
+#: take the text of ``nullValue`` for NULL; this character is reserved and stands in no text.
+CSV_TEXT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
+            "nullValue": "\ufdd0"}
+
+
+def write_csv_partition(df: DataFrame, table_path: str, as_of: str | dt.date) -> str:
+    """Replace the ``as_of`` partition with comma-separated text under a header of column names.
+
+    NULL is written as the reserved character, so columns for people should have none.
+    """
+    path = partition_path(table_path, as_of)
+    (df.write.mode("overwrite").options(**CSV_TEXT).option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return path
+
+
+def read_csv_partition(spark: SparkSession, table_path: str, as_of: str | dt.date, schema
+                       ) -> DataFrame:
+    """The rows of a partition written as text."""
+    return spark.read.schema(schema).options(**CSV_TEXT).option("multiLine", True).csv(
+        partition_path(table_path, as_of))
+
+
 def read_partition(spark: SparkSession, table_path: str, as_of: str | dt.date,
                    schema=None) -> DataFrame:
     """The rows of one partition with its ``as_of`` column restored."""

@@ -3,18 +3,21 @@
 import datetime as dt
 import os
 
-from golden import AS_OF, CUTOFF, write_exports
+from golden import AS_OF, CUTOFF, EXPECTED_REPORT, write_exports
 from pyspark.sql import functions as F
 
 from milestone_billing.jobs.history import backfill_backlog_history
 from milestone_billing.jobs.runs import (billing_report_export, daily_billing_run,
                                          reminder_delivery_log, reminder_outbox_write,
-                                         resume_billing_run)
+                                         reminder_send_queue, resume_billing_run,
+                                         spreadsheet_report_export)
 from milestone_billing.jobs.tables import ingest_order_lines
+from milestone_billing.operators.positions import with_position
 from milestone_billing.plans.inputs import Exports
 from milestone_billing.plans.runs import read_outbox, write_ledger, write_report
 from milestone_billing.schemas import RAW_SCHEMAS
-from milestone_billing.sinks.partitions import partition_complete, partition_path
+from milestone_billing.sinks.partitions import (partition_complete, partition_path,
+                                                read_csv_partition, write_csv_partition)
 
 
 def _rows(df):
@@ -137,3 +140,58 @@ def test_delivery_log_lists_what_needs_follow_up(spark, scratch):
     got = {r.project_name: (r.state, r.attempts, r.failures, r.last_status) for r in log.collect()}
     assert got == {names[0]: ("delivered", 3, 2, 204), names[1]: ("failed", 1, 1, 404),
                    names[2]: ("unsent", 0, 0, None)}
+
+
+def test_positions_over_many_partitions(spark):
+    rows = [((i * 7919) % 1000 // 3, chr(97 + i % 5) + str(i)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(7)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps small partitions apart
+    try:
+        got = with_position(df, ["a", "b"])
+        assert got.rdd.getNumPartitions() > 1
+        assert [tuple(r) for r in got.collect()] == [(n + 1, *r) for n, r in enumerate(sorted(rows))]
+        assert with_position(df.limit(0), ["a"]).count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_values_survive_the_text_report(spark, scratch):
+    texts = ["", " ", ' "a", ', "\n", "a\r\nb\r", "\t\u00a0x\u2003", "\\", '\\"', '"', "NA", "null", "#x",
+             "\u6f22\U0001d4b3", "=1+1", "'", "\ufeff", "\x00", "1,5"]
+    rows = [(i, t, float("inf") if i % 2 else -0.1 / (i + 3), dt.date(1900, 1, 1)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "position long, name string, share double, day date")
+    write_csv_partition(df, scratch, AS_OF)
+    got = read_csv_partition(spark, scratch, AS_OF, df.schema)
+    assert sorted(tuple(r) for r in got.collect()) == rows
+
+
+def test_spreadsheet_report(spark, scratch):
+    folder = write_exports(spark, f"{scratch}/in")
+    days = {"cutoff": CUTOFF, "root": f"{scratch}/out"}
+    got = spreadsheet_report_export(spark, folder, as_of=AS_OF, **days).orderBy("position").collect()
+    assert [(r.position, r.name, r.invoice_currency_name, r.message) for r in got] == \
+        [(n + 1, e[0], e[2], e[7]) for n, e in enumerate(EXPECTED_REPORT)]
+    other = spreadsheet_report_export(spark, folder, as_of="2024-06-02", **days)
+    days["cutoff"] = "2030-01-01"
+    assert spreadsheet_report_export(spark, folder, as_of=AS_OF, **days).count() == 0
+    assert other.count() == len(got)
+
+
+def test_send_queue_leaves_out_delivered_reminders(spark, scratch):
+    folder = write_exports(spark, f"{scratch}/in")
+    day, at = dt.date.fromisoformat(AS_OF), dt.datetime(2024, 6, 1, 9)
+    # Attempts made up for this test.
+    log = [(1, day, "Alfa", at, 500), (2, day, "Alfa", at, None), (3, dt.date(2024, 6, 2), "Alfa", at, 204),
+           (4, day, "Beta", at, 204), (5, day, "Épsilon", at, 404)]
+    schema = "attempt_id long, as_of date, project_name string, attempted_at timestamp, status long"
+    path, days = f"{folder}/reminder_deliveries.parquet", {"cutoff": CUTOFF, "as_of": AS_OF}
+    spark.createDataFrame(log, schema).write.parquet(path)
+    got = reminder_send_queue(spark, folder, **days)
+    outbox = reminder_outbox_write(spark, folder, root=scratch, **days).drop("as_of")
+    assert _rows(got.drop("position")) == _rows(outbox)
+    assert [(r.position, r.project_name) for r in got.collect()] == [(1, "Alfa"), (2, "Épsilon"), (3, "Beta ")]
+    spark.createDataFrame([(6, day, "Alfa", at, 204), (6, day, "Alfa", at, 204)], schema).write.mode(
+        "append").parquet(path)
+    got = reminder_send_queue(spark, folder, **days).collect()
+    assert [(r.position, r.project_name) for r in got] == [(1, "Épsilon"), (2, "Beta ")]
