@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from milestone_billing.jobs.core import reminders_from_text_exports
+from milestone_billing.jobs.text_exports import reminders_from_text_exports
 from milestone_billing.sources.text_exports import TextExports
 
 # Records made up for this test, some deliberately broken.
