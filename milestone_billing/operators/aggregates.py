@@ -31,15 +31,15 @@ def credited_totals(lines: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
-def billing_rollup(ledger: DataFrame) -> DataFrame:
-    """One row per backlog key: greatest subtotal and summed invoiced amount.
+def billing_rollup(ledger: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per backlog key (and ``more_keys``): greatest subtotal and summed invoiced amount.
 
     The subtotal repeats on every ledger row of a milestone, so ``max`` undoes
     the fan-out of the invoice-line join, while invoiced amounts add up --
     also across distinct milestones that share all six labels.
     """
     return (ledger.where(_no_null_keys())
-            .groupBy(*BACKLOG_KEYS)
+            .groupBy(*BACKLOG_KEYS, *more_keys)
             .agg(F.max("sale_price_subtotal").alias("sale_price_subtotal"),
                  F.sum("invoice_amount").cast(INVOICED_TYPE).alias("invoice_amount")))
 
