@@ -4,8 +4,9 @@ Every surrogate comes from a keyed permutation of all strings of one format:
 digits stay digits, letters stay letters of their script with vowels as vowels,
 and marks stay in place.  Two entities therefore never share a surrogate, and
 an entity has the same one wherever it occurs, with no table to keep or join.
-Usual first names move within the names of their gender and script.  Where a format
-has rules (card check digits, private address ranges), the permutation is
+Usual first names move within the names of their gender and script, usual surnames
+within theirs.  Where a format
+has rules (check digits, private address ranges), the permutation is
 applied again until the result obeys the same rules as the original.
 """
 
@@ -16,7 +17,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address, ip_address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,20 @@ FIRST_NAMES = {
         Семён Сергей Станислав Степан Тимур Фёдор Юрий Яков""",
 }
 _LIST_OF = {name: names.split() for names in FIRST_NAMES.values() for name in names.split()}
+#: Usual surnames, which move within this list; they do not tell a name by themselves.
+SURNAMES = """
+    Adams Allen Anderson Bailey Baker Bauer Becker Bell Bennett Bernard Bianchi Braun Brown Campbell
+    Carter Castro Clark Collins Cooper Cox Davies Davis Díaz Dubois Dupont Durand Edwards Evans Fernández
+    Ferrari Fischer Flores Fournier Fuchs García Girard Gómez González Gray Green Gutiérrez Hall Harris
+    Hartmann Hernández Hill Hoffmann Huber Hughes Jackson Jiménez Johnson Jones Kaiser Keller Kelly King
+    Klein Koch Krause Krüger Lambert Lange Laurent Lee Lefebvre Lehmann Leroy Lewis López Maier Martínez
+    Mayer Mercier Meyer Miller Mitchell Moore Morales Moreau Morgan Morris Müller Murphy Navarro Nelson
+    Neumann Ortiz Parker Pérez Peters Phillips Ramírez Ramos Reyes Richter Rivera Roberts Robinson
+    Rodríguez Rogers Romero Rossi Roux Ruiz Sánchez Schäfer Schmidt Schmitt Schneider Schröder Schulz
+    Schwarz Smith Stewart Suárez Taylor Thompson Torres Turner Vargas Vogel Wagner Walker Ward Watson
+    Weber Werner White Williams Wilson Wolf Wood Wright Young Zimmermann""".split()
+SURNAMES = [name for name in SURNAMES if name not in _LIST_OF]
+_LISTED = _LIST_OF | dict.fromkeys(SURNAMES, SURNAMES)
 TITLES = {*("Mr Mrs Ms Miss Dr Prof Professor Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Señorita "
             "Sr Sra Srta Don Doña Господин Госпожа").split()}
 #: Words in lower case that may stand inside a name.
@@ -97,6 +112,13 @@ NO_NAMES = {*("a an the and or but if in on at of for to from with by as is was
               "im am er sie es wir ihr ich ist war hat nicht le les un une et ou mais si dans sur avec "
               "pour par il elle ils elles nous vous je est ce cette los las una y o pero en con por "
               "para ella ellos es este esta se и а но или в на с по он она они мы вы я это").split()}
+#: What is named after people and places: "Florence Museum" is nobody.
+NO_NAMES |= {*("museum university college school library institute academy hospital clinic church cathedral "
+               "abbey castle palace tower bridge street road avenue lane square park garden gardens zoo beach "
+               "bay lake river island valley mountain mount county city town village district airport station "
+               "harbour harbor port hotel theatre theater gallery festival stadium arena center centre company "
+               "corporation foundation prize award act museo universidad calle plaza musée université rue "
+               "platz straße universität").split()}
 #: What comes right before somebody's name, in lower case.
 INTRODUCTIONS = ("my name is", "full name:", "mein name ist", "ich heiße", "vollständiger name:",
                  "je m'appelle", "je m’appelle", "mon nom est", "nom complet :", "me llamo",
@@ -111,24 +133,37 @@ RESERVED_DOMAIN = re.compile(r"(?:^|\.)(?:example\.(?:com|net|org)|example|inval
 
 _CAPITALS = "".join(c for c in map(chr, range(0x530)) if c.isupper())
 _NAME = rf"[{_CAPITALS}][^\W\d_]*(?:['’-][^\W\d_]+)*"
+#: Most begin with a character that few places have, and look behind it only then.
 _PATTERNS = [
     ("secret", re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])")),
     ("secret", re.compile(r"(?i:\b(?:token|secret|password|passwd|api_?key)\b\s*[=:]\s*[\"'])"
                           r"([^\"'\s]{6,})(?=[\"'])")),
-    ("address", re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")),
-    ("account", re.compile(r"(?<![\w.+-])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    ("address", re.compile(r"\d(?<![\w.]\d)\d{0,2}(?:\.\d{1,3}){3}(?![\w]|\.\d)")),
+    ("account", re.compile(r"[A-Z]{2}(?<![\w.+-]..)\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
                            r"(?!\w)")),
-    ("card", re.compile(r"(?<![\w.+-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w|[.-]\d)")),
-    ("id", re.compile(r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?![\w-])")),
+    ("card", re.compile(r"\d(?<![\w.+-]\d)(?:\d{12,18}|\d{3}(?:[ -]\d{4}){3})(?!\w|[.-]\d)")),
+    ("id", re.compile(r"\d(?<![\w.+-]\d)\d{2}-\d{2}-\d{4}(?![\w-])")),
     ("phone", re.compile(r"(?<![\w.])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
                          r"(?!\w|-\d)")),
-    ("phone", re.compile(r"(?<![\w.])\+(?!1\D)\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)")),
+    ("phone", re.compile(r"\+(?<![\w.]\+)(?!1\D)\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)")),
+    # Without a country: in pairs, or an area code and one or two groups.
+    ("phone", re.compile(r"0(?<![\w.,:+/-]0)\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?!\w|[ .,:-]\d)")),
+    ("phone", re.compile(r"(?:0(?<![\w.,:+/(-]0)\d{1,4}|\((?<!\w\()0\d{1,4}\))(?:[ /-]\d{6,8}|[ /-]\d{3,4}[ -]\d{4})"
+                         r"(?!\w|[.,:-]\d)")),
 ]
+#: Tried only on texts with two colons close together.
+_COLONS = re.compile(r":[0-9A-Fa-f]{0,4}:")
+_LONG_ADDRESS = re.compile(r"(?<![\w:.])(?=[0-9A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|"
+                           r"(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])")
 _EMAIL = re.compile(r"[\w.+%-]+@(?:[\w-]+\.)+[^\W\d_]{2,}")
 _CAPITALISED = re.compile(_NAME)
 _NEXT_NAME = re.compile(rf"(\.\s*|\s+)(?:(?:{'|'.join(PARTICLES.split())})\s+)*"
                         rf"((?:[^\W\d_]{{1,3}}['’-])?{_NAME})")
 _INTRODUCTION = re.compile(rf"\b(?:{'|'.join(INTRODUCTIONS)})(?=\s)", re.I)
+#: Two or three words in capitals that are no part of a longer heading.
+_IN_CAPITALS = re.compile(rf"[{_CAPITALS}]{{3}}(?<![^\W\d_]...)(?<![{_CAPITALS}] ...)[{_CAPITALS}]*"
+                          rf"(?: [{_CAPITALS}][{_CAPITALS}'’-]+){{1,2}}"
+                          rf"(?![^\W\d_]| [{_CAPITALS}]{{2}})")
 _ROUNDS = 8
 
 
@@ -197,9 +232,13 @@ class Surrogates:
             return f"{self.same_format(user, kind)}@{self.same_format(domain[:cut], kind)}{domain[cut:]}"
         if kind == "address":
             try:
-                address = IPv4Address(text)
+                address = ip_address(text)
             except ValueError:
                 return self.same_format(text, kind)
+            if address.version == 6:
+                # The first 32 bits, which tell the network's kind and provider, stay.
+                network, host = divmod(int(address), 1 << 96)
+                return str(IPv6Address(network << 96 | self.move(host, 1 << 96, f"{kind}{network}")))
             new = address
             while new == address or _range(new) != _range(address):
                 new = IPv4Address(self.move(int(new), 1 << 32, kind))
@@ -207,16 +246,23 @@ class Surrogates:
         if kind == "secret" and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
             value = self.move(int(text, 16), 16 ** len(text), kind)
             return format(value, f"0{len(text)}{'x' if text == text.lower() else 'X'}")
-        if kind == "phone" and text.startswith("+"):
-            code = re.match(r"\+(?:1|\d{1,2})", text)[0]
-            return code + self.same_format(text[len(code):], kind + code)
+        if kind == "account":
+            country, rest = text[:2], text[4:]
+            if account_digits(country, rest) == text[2:4]:
+                new = self.same_format(rest, kind + country)
+                return country + account_digits(country, new) + new
+            return country + self.same_format(text[2:], f"wrong {kind}{country}", lambda new: (
+                account_digits(country, new[2:]) == new[:2]))
+        if kind == "phone" and (code := re.match(r"\+(?:1|\d{1,2})|\(?0", text)):
+            code = code[0]
+            return code + self.same_format(text[len(code):], kind + code.strip("("))
         if kind in ("first name", "surname"):
             # A word has one surrogate, whatever its role and also within a double name.
             return "-".join(map(self._name, text.split("-")))
         return self.same_format(text, kind, check_digit if kind == "card" else lambda text: None)
 
     def _name(self, text: str) -> str:
-        names = _LIST_OF.get(text) or _LIST_OF.get(text.capitalize())
+        names = _LISTED.get(text) or _LISTED.get(text.capitalize())
         if names:
             at = names.index(text if text in names else text.capitalize())
             new = names[self.move(at, len(names), names[0])]
@@ -225,7 +271,7 @@ class Surrogates:
         cut = len(text) - len(end)
         # Listed names are the surrogates of listed names only.
         return self.same_format(text[:cut], "surname" + end,
-                                lambda new: (new + end).capitalize() in _LIST_OF) + text[cut:]
+                                lambda new: (new + end).capitalize() in _LISTED) + text[cut:]
 
 
 def _range(address: IPv4Address) -> tuple[bool, ...]:
@@ -233,6 +279,12 @@ def _range(address: IPv4Address) -> tuple[bool, ...]:
             address.is_multicast)
 
 
+def account_digits(country: str, rest: str) -> str:
+    """The two check digits of an international account number."""
+    digits = "".join(str(int(c, 36)) for c in rest + country if c != " ")
+    return f"{98 - int(digits + '00') % 97:02d}"
+
+
 def check_digit(number: str) -> bool:
     """Whether a card number's last digit is the right check digit."""
     digits = [int(c) for c in reversed(number) if c.isdigit()]
@@ -279,6 +331,10 @@ def _names(text: str) -> Iterator[tuple[int, int, str]]:
         if len(words) > (not title):
             names.append(words)
             last = end
+    for found in _IN_CAPITALS.finditer(text):
+        first, *others = found[0].split()
+        if first.capitalize() in _LIST_OF and not NO_NAMES & {w.lower() for w in others}:
+            names.append([first, *others])
     lower = text.lower()
     if any(i in lower for i in INTRODUCTIONS):
         names += [_name_at(text, found.end(), [])[0] for found in _INTRODUCTION.finditer(text)]
@@ -299,6 +355,8 @@ def _names(text: str) -> Iterator[tuple[int, int, str]]:
             kind = "first name" if i < len(words) - 1 or word in _LIST_OF else "surname"
             for part in (word, *(p for p in word.split("-") if len(p) > 2 and p[0].isupper())):
                 parts.setdefault(part, kind)
+                if len(part) > 3:
+                    parts.setdefault(part.upper(), kind)
     if parts:
         # A person is also meant where only a part of the name stands.
         longest = sorted(parts, key=len, reverse=True)
@@ -311,6 +369,8 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     found = []
     if "@" in text:
         found += [(*m.span(), "email") for m in _EMAIL.finditer(text)]
+    if _COLONS.search(text):
+        found += [(*m.span(), "address") for m in _LONG_ADDRESS.finditer(text)]
     for kind, pattern in _PATTERNS:
         found += [(*m.span(pattern.groups), kind) for m in pattern.finditer(text)]
     found += _names(text)

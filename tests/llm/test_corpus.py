@@ -156,6 +156,9 @@ def test_surrogates_keep_entities_apart():
     ("Kevin Miller met Brenda d'Angelo", "Kevin Miller Brenda d'Angelo"),
     ("Hello, my name is Kayode Adeyemi.", "Kayode Adeyemi"),
     ("Kayode Adeyemi <k.adeyemi@mail.example.com>", "Kayode Adeyemi"),
+    ("from KEVIN MILLER, to Mr Thomas Okoye; OKOYE agreed", "KEVIN MILLER Thomas Okoye OKOYE"),
+    ("Florence Museum, Victoria Station and Santiago Airport", ""),
+    ("TERMS OF GRACE PERIOD AND MARK UP RULES", ""),
     ("The Apache License and the GNU General Public License of New York", ""),
 ])
 def test_whole_names_are_replaced(text, names):
@@ -165,6 +168,40 @@ def test_whole_names_are_replaced(text, names):
     assert all(made.of(kind, word) != word for word, kind in found)
 
 
+@pytest.mark.parametrize("text, kind, form", [  # made-up numbers
+    ("030 12345678", "phone", r"0\d\d \d{8}"), ("06 12 34 56 78", "phone", r"0\d( \d\d){4}"),
+    ("(0171) 1234567", "phone", r"\(0\d{3}\) \d{7}"), ("020 7946 0958", "phone", r"0\d\d \d{4} \d{4}"),
+    ("2001:db8::8a2e:370:7334", "address", r"2001:db8:[0-9a-f:]+"),
+    ("2001:0db8:0000:0000:0000:8a2e:0370:7334", "address", r"2001:db8:[0-9a-f:]+"),
+    ("DE89 3704 0044 0532 0130 00", "account", r"DE\d\d( \d{4}){4} \d\d"),
+    ("GB82WEST12345698765432", "account", r"GB\d\d[A-Z]{4}\d{14}"),
+    ("DE11 3704 0044 0532 0130 00", "account", r"DE\d\d( \d{4}){4} \d\d"),
+])
+def test_formats_stay(text, kind, form):
+    assert surrogates.entities(f"to {text}, now") == [(3, 3 + len(text), kind)]
+    new = surrogates.Surrogates(b"key").of(kind, text)
+    assert re.fullmatch(form, new) and new != text
+
+    def remainder(account):  # 1 if the check digits are right
+        compact = account.replace(" ", "")
+        return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97
+
+    if kind == "account":
+        assert (remainder(new) == 1) == (remainder(text) == 1)
+
+
+@pytest.mark.parametrize("text", ["05-12-2023 10:30:45", "on 01 02 2024 at 08:15", "std::vector", "0.12 34 56",
+                                  "pages 007 and 0815", "ab::cd"])
+def test_other_numbers_are_left_alone(text):
+    assert surrogates.entities(text) == []
+
+
+def test_usual_surnames_move_within_their_list():
+    made = surrogates.Surrogates(b"key")
+    assert {made.of("surname", n) for n in surrogates.SURNAMES} == {*surrogates.SURNAMES}
+    assert made.of("surname", "SCHMIDT") == made.of("surname", "Schmidt").upper() != "SCHMIDT"
+
+
 def test_surrogate_table(docs):
     out = surrogates.replace_personal_data(docs, "key")
     assert out.columns == [*docs.columns, "n_replaced"]
