@@ -74,14 +74,18 @@ def credited_spans(lines: DataFrame, first: dt.date) -> DataFrame:
                        .alias("invoice_amount"), F.col("at.sign").alias("lines")))
     per_day = changes.groupBy("first_sale_line_id", "invoice_currency_name", "since").agg(
         F.sum("invoice_amount").alias("invoice_amount"), F.sum("lines").alias("lines"))
-    credited = _running(per_day, ["first_sale_line_id", "invoice_currency_name"],
-                        ["invoice_amount", "lines"])
-    start = per_day.select("first_sale_line_id").distinct().select(
-        "first_sale_line_id", as_date(first).alias("since"), F.lit(0).cast("bigint").alias("lines"))
-    without = _running(per_day.select("first_sale_line_id", "since", "lines").unionByName(start),
-                       ["first_sale_line_id"], ["lines"]).where("lines = 0")
-    return (credited.where("lines > 0").unionByName(without, allowMissingColumns=True)
-            .where("since < until").drop("lines"))
+    # The lines of all currencies together tell on which days a sale line has none.
+    none = F.lit(None).cast("string").alias("invoice_currency_name")
+    nothing = F.lit(0).cast("decimal(28,4)").alias("invoice_amount")
+    no_lines = F.lit(0).cast("bigint").alias("lines")
+    each = per_day.select("first_sale_line_id", F.explode(F.array(
+        F.struct(F.lit(False).alias("of_all"), "invoice_currency_name", "since", "invoice_amount", "lines"),
+        F.struct(F.lit(True).alias("of_all"), none, "since", nothing, "lines"),
+        F.struct(F.lit(True).alias("of_all"), none, as_date(first).alias("since"), nothing, no_lines)))
+        .alias("change")).select("first_sale_line_id", "change.*")
+    running = _running(each, ["first_sale_line_id", "of_all", "invoice_currency_name"],
+                       ["invoice_amount", "lines"])
+    return running.where("since < until and of_all = (lines = 0)").drop("of_all", "lines")
 
 
 def _overlapping(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str) -> DataFrame:
