@@ -1,9 +1,10 @@
-"""The most similar name by edit distance, through an index of name segments.
+"""The most similar name by edit distance, through an index of how names begin and end.
 
-Cut a name into one more segment than edits are allowed.  However the edits fall,
-one segment stays whole, so it stands in every name within that distance, moved by
-no more places than there are edits.  Names that share such a segment are compared
-exactly; no other pair is formed.
+Of two names within some edits of each other, either the beginnings or the ends
+differ by no more than half of the edits, wherever a name is cut.  Two such parts
+become equal when so many characters are left out of each.  Every candidate is cut
+where both of its parts are as rare as can be, so that words which many names have in
+common bring hardly any names together.  Those that meet are compared exactly.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from milestone_billing.functions.decode import UNICODE_WHITESPACE, strip_unicode
 
+#: Characters that a part can have.  Where these lie further apart, a cut misses more of the middle.
+SIZES = (*range(11), *range(12, 20, 2), *range(20, 72, 4), 72, 86, 103)
+
 
 def normal_name(c: str | Column) -> Column:
     """Lower case, without outer white space, and with one blank for each inner run of it."""
@@ -26,35 +30,71 @@ def nearest_names(names: DataFrame, candidates: DataFrame, most: int) -> DataFra
     inserts, deletes or replaces a character.  Of equally near candidates the
     first in code point order is taken.
     """
-    part = F.expr(f"explode(sequence(0, {most}))")
     known = (candidates.toDF("suggestion").groupBy(normal_name("suggestion").alias("candidate"))
-             .agg(F.min("suggestion").alias("suggestion")).withColumn("length", F.length("candidate"))
-             .select("*", part.alias("part")).withColumn("segment", segment("candidate", most + 1, F.lit(0))))
+             .agg(F.min("suggestion").alias("suggestion")))
     asked = names.toDF("name").distinct().withColumn("wanted", normal_name("name"))
-    longer = F.length("wanted") - F.col("length")
-    # A segment is the first whole one, so edits before it and after it bound how far it moved.
-    low = F.greatest(-F.col("part"), longer - (most - F.col("part")))
-    high = F.least(F.col("part"), longer + (most - F.col("part")))
-    pieces = (asked.select("wanted").distinct()
-              .select("wanted", F.explode(F.sequence(F.greatest(F.length("wanted") - most, F.lit(0)),
-                                                     F.length("wanted") + most)).alias("length"))
-              .select("*", part.alias("part"))
-              .select("*", F.explode(F.when(low <= high, F.sequence(low, high))).alias("moved"))
-              .where((start(most + 1) + F.col("moved") >= 0)
-                     & (start(most + 1, 1) + F.col("moved") <= F.length("wanted")))
-              .select("wanted", "length", "part", segment("wanted", most + 1, F.col("moved")).alias("segment")))
+    half = most // 2
+    least = 2 * half + 1  # a part this long keeps most of its characters
+    cut = rarest_cut(known, least)
+    held = cut.select("candidate", "suggestion", F.explode(F.array(
+        part("candidate", "head", "head"), part(F.reverse("candidate"), "tail", "tail"))).alias("p"))
+    size, sizes = F.length("wanted"), F.array(*map(F.lit, SIZES))
+    # Shorter parts are those of short candidates, which only short names can be near to.
+    sought = (asked.select("wanted").distinct()
+              .select("wanted", F.explode(F.filter(sizes, lambda n: (n <= size + half) & (
+                  (n >= least) | (size < 2 * least + most)))).alias("size"))
+              .select("wanted", "size", F.explode(F.sequence("size", F.col("size") + half)).alias("n"))
+              .select("wanted", F.explode(F.array(
+                  part("wanted", "size", "head", "n"),
+                  part(F.reverse("wanted"), "size", "tail", "n"))).alias("p")))
     edits = F.levenshtein("wanted", "candidate", most)
-    best = (pieces.join(known, ["length", "part", "segment"])
+    # Both sides are far larger than Spark expects of such short names, too large to be sent whole.
+    best = (shortened(sought, half).hint("merge").join(shortened(held, half), "key")
             .select("wanted", "suggestion", edits.alias("edits")).where("edits >= 0")
             .groupBy("wanted").agg(F.min(F.struct("edits", "suggestion")).alias("best")))
     return asked.join(best, "wanted").select("name", "best.suggestion", "best.edits")
 
 
-def start(parts: int, after: int = 0) -> Column:
-    """Where segment ``part + after`` of ``parts`` starts in a name of ``length`` characters."""
-    return F.floor((F.col("part") + after) * F.col("length") / parts).cast("int")
+def part(text: str | Column, size: str, end: str, taken: str | None = None) -> Column:
+    """The first ``taken`` (or ``size``) characters of a text, as a part of ``size`` at one ``end``."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.struct(F.lit(end).alias("end"), F.col(size).alias("size"),
+                    F.substring(text, F.lit(1), F.col(taken or size)).alias("text"))
+
+
+def rarest_cut(known: DataFrame, least: int) -> DataFrame:
+    """``known`` with the sizes of ``head`` and ``tail`` whose more frequent one is the rarest.
+
+    Both have ``least`` characters or more, or half of a candidate that is too short for that.
+    """
+    size, sizes = F.length("candidate"), F.array(*map(F.lit, SIZES))
+    largest = lambda most: F.array_max(F.filter(sizes, lambda n: n <= most))
+    heads = F.when(size < 2 * least, F.array(largest(F.floor(size / 2)))).otherwise(
+        F.filter(sizes, lambda n: (n >= least) & (n <= size - least)))
+    cuts = (spread(known, "suggestion").select("candidate", "suggestion", F.explode(heads).alias("head"))
+            .withColumn("tail", largest(size - F.col("head")))
+            .withColumns({"h": F.xxhash64(part("candidate", "head", "head")),
+                          "t": F.xxhash64(part(F.reverse("candidate"), "tail", "tail"))}))
+    seen = cuts.select(F.explode(F.array("h", "t")).alias("key")).groupBy("key").count()
+    return (cuts.hint("merge").join(seen.toDF("h", "heads"), "h")
+            .hint("merge").join(seen.toDF("t", "tails"), "t")
+            .groupBy("candidate", "suggestion")
+            .agg(F.min(F.struct(F.greatest("heads", "tails"), "head", "tail")).alias("cut"))
+            .select("candidate", "suggestion", "cut.head", "cut.tail"))
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Short rows over all tasks: they become very many, so their size does not tell the work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
-def segment(name: str, parts: int, moved: Column) -> Column:
-    """The text of ``name`` where segment ``part`` lies, moved by some places."""
-    return F.substring(F.col(name), start(parts) + moved + 1, start(parts, 1) - start(parts))
+def shortened(parts: DataFrame, most: int) -> DataFrame:
+    """A ``key`` for each part ``p`` and for all that it becomes without up to ``most`` characters."""
+    parts = spread(parts, "p").select("*", F.col("p.text").alias("text"))
+    for _ in range(most):
+        # Place 0 leaves the text whole.
+        parts = parts.select("*", F.explode(F.sequence(F.lit(0), F.length("text"))).alias("gone"))
+        rest = F.substring(F.col("text"), F.col("gone") + 1, F.length("text"))
+        parts = parts.withColumn("text", F.concat(
+            F.substring(F.col("text"), F.lit(1), F.col("gone") - 1), rest)).drop("gone")
+    return parts.withColumn("key", F.xxhash64("p.end", "p.size", "text")).drop("p", "text")

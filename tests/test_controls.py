@@ -6,10 +6,11 @@ from decimal import Decimal
 
 from golden import write_exports
 from oracle import diff, duck_rows
+from pyspark.sql import functions as F
 
 from milestone_billing.jobs import controls
 from milestone_billing.jobs.history import backlog_as_known_at
-from milestone_billing.operators.similar import nearest_names
+from milestone_billing.operators.similar import nearest_names, rarest_cut
 from milestone_billing.schemas import RAW_SCHEMAS
 
 
@@ -48,6 +49,19 @@ def test_nearest_names_against_all_pairs(spark):
         assert sorted(map(tuple, got.collect())) == expected and expected
 
 
+def test_common_words_bring_few_names_together(spark):
+    draw = random.Random(2)
+    names = [f"Integration of accounts - Transport company {draw.randrange(10 ** 8):08d}" for _ in range(2000)]
+    known = rarest_cut(spark.createDataFrame([(n.lower(), n) for n in {*names}],
+                                             "candidate string, suggestion string"), 3)
+    cuts = known.select(F.left("candidate", "head").alias("head"), F.right("candidate", "tail").alias("tail"))
+    assert max(cuts.groupBy(c).count().agg(F.max("count")).first()[0] for c in cuts.columns) < 10
+    typed = [n[:5] + n[6:-1] + "x" for n in names[:50]]
+    got = nearest_names(spark.createDataFrame([(n,) for n in typed], "n string"),
+                        spark.createDataFrame([(n,) for n in names], "c string"), 3)
+    assert sorted(map(tuple, got.collect())) == _nearest(typed, names, 3)
+
+
 def test_route_suggestions(spark, odd_dir):
     from milestone_billing.jobs.reports import unrouted_projects
     from milestone_billing.jobs.tables import latest_routes
