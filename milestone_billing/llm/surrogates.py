@@ -205,11 +205,12 @@ class Surrogates:
 
         Letters count without their case, and the result has the case of the original.
         """
-        sets = [next((s for s in ("0123456789", *LETTERS) if c in s), "") for c in text.lower()]
+        lower = text.replace("İ", "I").lower()  # the only letter that gets longer in lower case
+        sets = [next((s for s in ("0123456789", *LETTERS) if c in s), "") for c in lower]
         places = [i for i, s in enumerate(sets) if s]
         if not places:
             return text
-        n, value, rule, lower = 1, 0, fits(text), text.lower()
+        n, value, rule = 1, 0, fits(text)
         for i in places:
             value, n = value * len(sets[i]) + sets[i].index(lower[i]), n * len(sets[i])
         # The marks between do not matter, so that two ways to write a number stay one number.

@@ -157,6 +157,7 @@ def test_surrogates_keep_entities_apart():
     ("Hello, my name is Kayode Adeyemi.", "Kayode Adeyemi"),
     ("Kayode Adeyemi <k.adeyemi@mail.example.com>", "Kayode Adeyemi"),
     ("from KEVIN MILLER, to Mr Thomas Okoye; OKOYE agreed", "KEVIN MILLER Thomas Okoye OKOYE"),
+    ("Dr. İlker Yıldız, then Mr İnönü", "İlker Yıldız İnönü"),
     ("Florence Museum, Victoria Station and Santiago Airport", ""),
     ("TERMS OF GRACE PERIOD AND MARK UP RULES", ""),
     ("The Apache License and the GNU General Public License of New York", ""),
@@ -202,6 +203,14 @@ def test_usual_surnames_move_within_their_list():
     assert made.of("surname", "SCHMIDT") == made.of("surname", "Schmidt").upper() != "SCHMIDT"
 
 
+def test_a_dotted_capital_is_replaced_like_other_letters():
+    made = surrogates.Surrogates(b"key")
+    # A made-up name and address.
+    assert made.of("surname", "İnönü").lower() == made.of("surname", "inönü")
+    name, mail = made.of("surname", "İnönü"), made.of("email", "İnönü@example.com")
+    assert "İ" not in name + mail and len(name) == 5 and mail.endswith("@example.com")
+
+
 def test_surrogate_table(docs):
     out = surrogates.replace_personal_data(docs, "key")
     assert out.columns == [*docs.columns, "n_replaced"]
