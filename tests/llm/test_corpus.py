@@ -1,6 +1,7 @@
 """The corpus operators on small texts, against brute force, with odd rows among them."""
 
 import re
+import tracemalloc
 from collections import Counter
 from functools import partial
 from itertools import combinations
@@ -91,6 +92,26 @@ def test_merged_transforms_group_equal_strings():
     assert len(by_interval) == len({k[0] for k in by_interval}) == len({k[1] for k in by_interval})
 
 
+def test_repeated_strings_take_memory_by_string_and_not_by_byte():
+    # Made-up stretches of one string each, 8 MB in all; the last is like the first.
+    data = np.random.default_rng(9).integers(0, 256, (20_000, 400), dtype=np.uint8)
+    data[-1] = data[0]
+    number = np.arange(len(data))
+    block = pa.table({"anchor": number // 2, "hash": number, "id": number,
+                      "copies": np.ones(len(data), dtype=np.int64),
+                      "n": np.ones(len(data), dtype=np.int32),
+                      "content": pa.array([row.tobytes() for row in data], pa.binary())})
+    tracemalloc.start()
+    try:
+        found = substrings._repeats(400)(block)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.select(["hash", "start", "end"]).to_pylist() == [
+        {"hash": 0, "start": 0, "end": 1}, {"hash": 19_999, "start": 0, "end": 1}]
+    assert peak < 50e6
+
+
 def test_near_duplicates(docs):
     rows = docs.where("doc_id is not null").select("doc_id", "text").collect()
     prints = {r.doc_id: simhash.fingerprint(r.text or "") for r in rows}
